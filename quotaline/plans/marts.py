@@ -104,12 +104,13 @@ def cross_source_reps(measures: DataFrame, scope: Scope = Scope()) -> DataFrame:
         money_sum(F.when(F.col("record_source") == src, F.col("actual")).otherwise(zero)).alias(name)
         for name, src in named.items()
     ]
-    agg = actual.groupBy("sales_rep").agg(
-        *sums, F.count_distinct("record_source").cast("int").alias("n_sources")
-    )
-    total = F.col("actual_erp_a") + F.col("actual_erp_b") + F.col("actual_erp_c") + F.col("actual_erp_global")
-    return agg.select(
-        "sales_rep", *named, total.cast(MONEY).alias("actual_total"), "n_sources"
+    # The total is its own exact sum: adding four decimal(38,9) columns would
+    # make Spark drop fraction digits to stay within 38 digits of precision.
+    total = money_sum(
+        F.when(F.col("record_source").isin(*named.values()), F.col("actual")).otherwise(zero)
+    ).alias("actual_total")
+    return actual.groupBy("sales_rep").agg(
+        *sums, total, F.count_distinct("record_source").cast("int").alias("n_sources")
     )
 
 
