@@ -62,15 +62,19 @@ def read_source(spark: SparkSession, name: str, root: str) -> DataFrame:
 
 @dataclass
 class Inputs:
-    """Lazily read raw inputs of one root location, each read once per instance."""
+    """Raw inputs of one root location, read lazily; ``overrides`` replaces tables by name."""
 
     spark: SparkSession
     root: str
+    overrides: dict[str, DataFrame] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in INPUTS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_source(self.spark, name, self.root)
+            if name in self.overrides:
+                self._cache[name] = conform_input(self.overrides[name], INPUTS[name], name)
+            else:
+                self._cache[name] = read_source(self.spark, name, self.root)
         return self._cache[name]
