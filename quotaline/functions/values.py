@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -16,7 +14,6 @@ MONEY = DecimalType(38, 9)
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _SCALE = 1_000_000_000
-_ONE_BILLIONTH = Decimal("0.000000001")
 
 
 def _c(col: Column | str) -> Column:
@@ -56,24 +53,23 @@ def money_sum(col: Column | str) -> Column:
     return zero_if_null(F.sum(zero_if_null(col)).cast(MONEY))
 
 
-def _unscaled(col: Column) -> Column:
-    # A decimal(38,9) value times 10^9 is an integer; decimal(28,9) keeps the product exact.
-    return (col.cast(DecimalType(28, 9)) * F.lit(_SCALE)).cast(DecimalType(38, 0))
-
-
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """``numerator / denominator`` rounded half away from zero to 9 decimals.
+def ratio(numerator: str, denominator: str) -> Column:
+    """``numerator / denominator`` (two decimal columns) rounded half away from zero to 9 decimals.
 
     NULL when the denominator is 0 or NULL, or the numerator is NULL; never an
     error. Spark's decimal division keeps at most 14 fraction digits, which can
     round twice, so the ratio is computed on unscaled integers with an exact
     remainder test. Operands must be below 10^19 in magnitude.
     """
-    a, q = _unscaled(_c(numerator)), _unscaled(_c(denominator))
-    q = F.when(q != 0, q)
-    n = (a * F.lit(_SCALE)).cast(DecimalType(38, 0))
-    rem = n % q
-    whole = ((n - rem) / q).cast(DecimalType(20, 0))
-    away = F.when(F.abs(rem) * 2 >= F.abs(q), F.signum(n) * F.signum(q)).otherwise(F.lit(0))
-    rounded = (whole + away.cast(DecimalType(1, 0))).cast(DecimalType(20, 0))
-    return (rounded * F.lit(_ONE_BILLIONTH)).cast(MONEY)
+    a = f"CAST(CAST(`{numerator}` AS DECIMAL(28, 9)) * {_SCALE} AS DECIMAL(38, 0))"
+    q = f"CAST(CAST(`{denominator}` AS DECIMAL(28, 9)) * {_SCALE} AS DECIMAL(38, 0))"
+    n = f"CAST({a} * {_SCALE} AS DECIMAL(38, 0))"
+    sql = f"""
+      CASE WHEN {q} <> 0 THEN
+        CAST(CAST(
+            CAST(({n} - {n} % {q}) / {q} AS DECIMAL(20, 0))
+            + CASE WHEN abs({n} % {q}) * 2 >= abs({q})
+                   THEN CAST(signum({n}) * signum({q}) AS DECIMAL(1, 0)) ELSE 0 END
+          AS DECIMAL(20, 0)) * 0.000000001BD AS DECIMAL(38, 9))
+      END"""
+    return F.expr(sql)

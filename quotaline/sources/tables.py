@@ -45,6 +45,8 @@ def conform_input(df: DataFrame, schema: StructType, name: str = "table") -> Dat
             problems.append(f"{f.name} is {actual[f.name].simpleString()}, declared {f.dataType.simpleString()}")
     if problems:
         raise ContractError(f"{name}: " + "; ".join(problems))
+    if all(actual[f.name] == f.dataType for f in schema.fields):
+        return df.select(*schema.fieldNames())
     return df.select(
         *[
             (F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType)).alias(f.name)
