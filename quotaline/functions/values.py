@@ -59,17 +59,17 @@ def ratio(numerator: str, denominator: str) -> Column:
     NULL when the denominator is 0 or NULL, or the numerator is NULL; never an
     error. Spark's decimal division keeps at most 14 fraction digits, which can
     round twice, so the ratio is computed on unscaled integers with an exact
-    remainder test. Operands must be below 10^19 in magnitude.
+    remainder test. Operands must be below 10^19 and the ratio below 10^28 in magnitude.
     """
     a = f"CAST(CAST(`{numerator}` AS DECIMAL(28, 9)) * {_SCALE} AS DECIMAL(38, 0))"
     q = f"CAST(CAST(`{denominator}` AS DECIMAL(28, 9)) * {_SCALE} AS DECIMAL(38, 0))"
     n = f"CAST({a} * {_SCALE} AS DECIMAL(38, 0))"
-    sql = f"""
-      CASE WHEN {q} <> 0 THEN
-        CAST(CAST(
-            CAST(({n} - {n} % {q}) / {q} AS DECIMAL(20, 0))
-            + CASE WHEN abs({n} % {q}) * 2 >= abs({q})
-                   THEN CAST(signum({n}) * signum({q}) AS DECIMAL(1, 0)) ELSE 0 END
-          AS DECIMAL(20, 0)) * 0.000000001BD AS DECIMAL(38, 9))
-      END"""
+    # ratio x 10^9, truncated, then moved one unit away from zero when the remainder is at least half.
+    whole = f"CAST(({n} - {n} % {q}) / {q} AS DECIMAL(38, 0))"
+    away = f"CASE WHEN abs({n} % {q}) * 2 >= abs({q}) THEN CAST(signum({n}) * signum({q}) AS DECIMAL(1, 0)) ELSE 0 END"
+    r = f"CAST({whole} + {away} AS DECIMAL(38, 0))"
+    # Split into integer and fraction digits so no product needs more than 38 digits.
+    frac = f"({r} % {_SCALE})"
+    integer = f"CAST(({r} - {frac}) / {_SCALE} AS DECIMAL(28, 0))"
+    sql = f"CASE WHEN {q} <> 0 THEN CAST({integer} + CAST({frac} AS DECIMAL(9, 0)) * 0.000000001BD AS DECIMAL(38, 9)) END"
     return F.expr(sql)
