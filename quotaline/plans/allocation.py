@@ -40,9 +40,58 @@ def attribute(lines: DataFrame, master: DataFrame, extra: tuple[str, ...] = ())
     return lines.join(lookup, MASTER_KEYS, "left")
 
 
+# Keys carrying at least this share of all lines are salted; at most 1 / share keys qualify.
+HOT_KEY_SHARE = 0.001
+# Number of join partitions a hot key (or the NULL key) is spread over.
+SALT_BUCKETS = 32
+
+
+def attribute_lines(
+    lines: DataFrame,
+    master: DataFrame,
+    extra: tuple[str, ...] = (),
+    hot_share: float | None = HOT_KEY_SHARE,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """:func:`attribute` for line-level data, safe when one customer carries most lines.
+
+    A narrow pass over the two key columns finds the keys that carry at least
+    ``hot_share`` of all lines; there are at most ``1 / hot_share`` of them, so
+    they are broadcast. Lines of hot keys, and lines with a NULL key (which
+    can never match but would otherwise hash into one partition), get a salt
+    from a hash of the whole row, deterministic across task retries. Only the
+    master rows of hot keys are replicated once per salt. One shuffled join on
+    key and salt then spreads a hot key over ``buckets`` partitions, and the
+    wide line table is read once. The rows are those of :func:`attribute`.
+    """
+    if not hot_share:
+        return attribute(lines, master, extra)
+    lookup = master.select(*MASTER_KEYS, "sales_rep", "sub_region", *extra)
+    keyed = lines.select(*MASTER_KEYS).where(
+        F.col("record_source").isNotNull() & F.col("bill_to_customer_number").isNotNull()
+    )
+    counts = keyed.groupBy(*MASTER_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hot = counts.where(F.col("n") >= max(1.0, hot_share * total)).select(*MASTER_KEYS, F.lit(True).alias("_hot"))
+    spread = F.coalesce(
+        F.col("_hot") | F.col("record_source").isNull() | F.col("bill_to_customer_number").isNull(), F.lit(False)
+    )
+    salted = lines.join(F.broadcast(hot), MASTER_KEYS, "left").withColumn(
+        "_salt", F.when(spread, F.pmod(F.xxhash64(*lines.columns), F.lit(buckets))).otherwise(F.lit(0).cast("long"))
+    )
+    # One pass over the master: hot keys' rows once per salt, all others with salt 0.
+    salts = F.when(F.coalesce(F.col("_hot"), F.lit(False)), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
+    salted_lookup = (
+        lookup.join(F.broadcast(hot), MASTER_KEYS, "left")
+        .withColumn("_salt", F.explode(F.coalesce(salts, F.array(F.lit(0).cast("long")))))
+        .drop("_hot")
+    )
+    return salted.join(salted_lookup, [*MASTER_KEYS, "_salt"], "left").drop("_salt", "_hot")
+
+
 def actual_rows(billings: DataFrame, master: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Allocation rows of in-scope billing lines, in the allocation layout."""
-    tagged = attribute(billed_scope(billings, scope), master)
+    tagged = attribute_lines(billed_scope(billings, scope), master)
     tagged = tagged.where(region_test(F.col("record_source"), F.col("sales_rep"), scope))
     return tagged.select(
         *typed_nulls(

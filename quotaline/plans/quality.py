@@ -18,7 +18,7 @@ from quotaline.functions.text import is_blank
 from quotaline.functions.values import MONEY, money_sum, month_of
 from quotaline.operators.conform import check_contract
 from quotaline.operators.scope import billed_scope, cycle_test, region_test
-from quotaline.plans.allocation import MASTER_KEYS, attribute, billed_cells, quota_cells
+from quotaline.plans.allocation import MASTER_KEYS, attribute, attribute_lines, billed_cells, quota_cells
 from quotaline.sources.schemas import CUSTOMER_MASTER
 
 
@@ -217,7 +217,9 @@ def scope_exclusions(billings: DataFrame, master: DataFrame, scope: Scope = Scop
 
 def audit_trace(billings: DataFrame, master_with_row_ids: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Every actual allocation row with its performance cell, billing line and deciding source rows."""
-    tagged = attribute(billed_scope(billings, scope), master_with_row_ids, extra=("decided_by_row_id", "contract_row_id"))
+    tagged = attribute_lines(
+        billed_scope(billings, scope), master_with_row_ids, extra=("decided_by_row_id", "contract_row_id")
+    )
     tagged = tagged.where(region_test(F.col("record_source"), F.col("sales_rep"), scope))
     return tagged.select(
         month_of("transaction_date").alias("plan_month"),

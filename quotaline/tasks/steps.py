@@ -132,7 +132,7 @@ def profit_center_semi_join(spark: SparkSession, root: str, plan: Plan = DEFAULT
 def rep_attribution_join(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     i = Inputs(spark, root)
     lines = i.stn_billings.select("billing_line_id", "record_source", "bill_to_customer_number", "amount_net_reporting")
-    tagged = A.attribute(lines, masters.build_customer_master(i, plan))
+    tagged = A.attribute_lines(lines, masters.build_customer_master(i, plan))
     return tagged.select(
         "billing_line_id", "record_source", "bill_to_customer_number", "amount_net_reporting", "sales_rep", "sub_region"
     )

@@ -222,3 +222,13 @@ def test_cycle_bounds_are_inclusive(spark, odd):
     lines = steps.cycle_scope(spark, odd)
     dates = [r.transaction_date for r in lines.select("transaction_date").distinct().collect()]
     assert min(dates) >= dt.date(2026, 1, 1) and max(dates) <= dt.date(2026, 12, 31)
+
+
+@pytest.mark.parametrize("share", [None, 0.001, 0.2])
+def test_salted_attribution_equals_the_plain_join(spark, odd, share):
+    i = Inputs(spark, odd)
+    master = masters.build_customer_master(i, Plan())
+    lines = i.stn_billings.select("billing_line_id", "record_source", "bill_to_customer_number", "amount_net_reporting")
+    plain = rows_of_spark(A.attribute(lines, master).select(*sorted(A.attribute(lines, master).columns)))
+    salted = A.attribute_lines(lines, master, hot_share=share, buckets=5)
+    assert rows_of_spark(salted.select(*sorted(salted.columns))) == plain
