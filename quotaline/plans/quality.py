@@ -9,7 +9,7 @@ keys are collapsed map-side and the joins see customers x months rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
@@ -17,6 +17,7 @@ from quotaline.config import Scope
 from quotaline.functions.text import is_blank
 from quotaline.functions.values import MONEY, money_sum, month_of
 from quotaline.operators.conform import check_contract
+from quotaline.operators.ordered import with_previous
 from quotaline.operators.scope import billed_scope, cycle_test, region_test
 from quotaline.plans.allocation import MASTER_KEYS, attribute, attribute_lines, billed_cells, quota_cells
 from quotaline.sources.schemas import CUSTOMER_MASTER
@@ -234,17 +235,19 @@ def audit_trace(billings: DataFrame, master_with_row_ids: DataFrame, scope: Scop
     )
 
 
-def contract_owner_changes(contracts: DataFrame) -> DataFrame:
-    """Each change of account owner in a customer's dated contract history, plus its first row."""
-    dated = contracts.where(F.col("report_date").isNotNull())
-    w = Window.partitionBy("customer_id_norm").orderBy("report_date", "source_row_id")
-    staged = dated.select(
-        "customer_id_norm",
-        "report_date",
-        "source_row_id",
-        "account_owner",
-        F.lag("account_owner").over(w).alias("previous_owner"),
-        (F.row_number().over(w) == 1).alias("is_first"),
+def contract_owner_changes(contracts: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each change of account owner in a customer's dated contract history, plus its first row.
+
+    The history is ordered per customer by report date and row id. The lag runs
+    over range partitions of that order (:func:`with_previous`), so a customer
+    with most of the log is spread over many tasks.
+    """
+    dated = contracts.where(F.col("report_date").isNotNull()).select(
+        "customer_id_norm", "report_date", "source_row_id", "account_owner"
+    )
+    staged = with_previous(
+        dated, "customer_id_norm", ["report_date", "source_row_id"], "account_owner",
+        previous_col="previous_owner", partitions=partitions,
     )
     changed = F.col("is_first") | ~F.col("previous_owner").eqNullSafe(F.col("account_owner"))
     return staged.where(changed).select(
