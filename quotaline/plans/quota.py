@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaline.functions.text import is_present
@@ -59,17 +59,19 @@ def validate_quota(raw: DataFrame) -> DataFrame:
         .when(~keys_ok, F.lit("blank_key"))
         .alias("_early_reason"),
     )
-    # The export is small (one row per month, rep and sub-region), but the
-    # duplicate test is still a keyed count, not a driver-side scan.
-    grain = Window.partitionBy("_passed", "parsed_month", "sales_rep", "sub_region")
-    staged = staged.withColumn("_passed", F.col("_early_reason").isNull())
-    copies = F.count(F.lit(1)).over(grain)
-    return staged.select(
+    # A keyed count, aggregated map-side and joined back on the grain, so many
+    # copies of one grain never sit in one task. Rows that pass the first three
+    # checks have non-NULL grain columns, so an equi-join finds their count.
+    grain = ["parsed_month", "sales_rep", "sub_region"]
+    passed = staged.where(F.col("_early_reason").isNull())
+    counts = passed.groupBy(*grain).agg(F.count(F.lit(1)).alias("_copies"))
+    checked = staged.join(counts, grain, "left")
+    return checked.select(
         *QUOTA_COLUMNS,
         "parsed_month",
         "parsed_amount",
-        F.when(~F.col("_passed"), F.col("_early_reason"))
-        .when(copies > 1, F.lit("duplicate_grain"))
+        F.when(F.col("_early_reason").isNotNull(), F.col("_early_reason"))
+        .when(F.col("_copies") > 1, F.lit("duplicate_grain"))
         .alias("reject_reason"),
     )
 
