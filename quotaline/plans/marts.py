@@ -12,7 +12,7 @@ final aggregation over data no larger than months x reps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaline.config import Scope
@@ -142,3 +142,59 @@ def approx_amount_quantiles(actual: DataFrame, accuracy: int = 10_000) -> DataFr
         F.col("_q")[0].cast(MONEY).alias("p50_amount_reporting"),
         F.col("_q")[1].cast(MONEY).alias("p90_amount_reporting"),
     )
+
+
+# Differences of two decimal(38, 9) values would lose a fraction digit in Spark;
+# amounts and ratios stay below 10^28, so the operands fit decimal(37, 9).
+_NARROW = "decimal(37,9)"
+
+
+def _minus(a: str, b: str) -> F.Column:
+    return (F.col(a).cast(_NARROW) - F.col(b).cast(_NARROW)).cast(MONEY)
+
+
+def attainment_trend(performance: DataFrame) -> DataFrame:
+    """Month-over-month change of actual and attainment per rep and sub-region.
+
+    ``performance`` is the flagship mart. Each row is paired with the same
+    rep's row of the previous calendar month (NULL rep or sub-region are
+    groups); without one, the previous values and changes are NULL. The window
+    per rep holds at most one row per month, so its size is bounded by the
+    calendar, not by the data.
+    """
+    w = Window.partitionBy("sub_region", "sales_rep").orderBy("plan_month")
+    before = F.lag(F.struct("plan_month", "actual_amount_reporting", "attainment_pct")).over(w)
+    paired = performance.withColumn("_before", before).withColumn(
+        "_before",
+        F.when(F.add_months(F.col("_before.plan_month"), 1) == F.col("plan_month"), F.col("_before")),
+    )
+    return paired.select(
+        *KEYS,
+        "actual_amount_reporting",
+        "attainment_pct",
+        F.col("_before.actual_amount_reporting").alias("previous_actual_amount_reporting"),
+        F.col("_before.attainment_pct").alias("previous_attainment_pct"),
+    ).select(
+        "*",
+        _minus("actual_amount_reporting", "previous_actual_amount_reporting").alias("actual_change"),
+        _minus("attainment_pct", "previous_attainment_pct").alias("attainment_change"),
+    )
+
+
+def quota_coverage(measures: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """Months, sub-regions and reps with actuals but no quota row, or quota rows but no actuals.
+
+    These are the holes to fill in the plan before payout: a rep selling
+    without a quota has no attainment, and a quota nobody sold against may be
+    a mistyped rep or sub-region. One partial aggregate over the measures.
+    """
+    q = _is_quota(scope)
+    agg = measures.groupBy(*KEYS).agg(
+        F.sum(F.when(~q, F.col("n_lines")).otherwise(0)).cast("long").alias("actual_rows"),
+        F.sum(F.when(q, F.col("n_lines")).otherwise(0)).cast("long").alias("quota_rows"),
+        money_sum("actual").alias("actual_amount_reporting"),
+        money_sum("quota").alias("quota_amount_reporting"),
+    )
+    gap = F.when(F.col("quota_rows") == 0, F.lit("no_quota")).when(F.col("actual_rows") == 0, F.lit("no_actuals"))
+    return agg.select(*KEYS, gap.alias("gap"), "actual_rows", "quota_rows",
+                      "actual_amount_reporting", "quota_amount_reporting").where(F.col("gap").isNotNull())

@@ -111,3 +111,11 @@ def union_actuals_quota(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLA
     )
     quota = A.quota_allocation_rows(type_quota(i.sales_quota_excel_loaded), plan.scope, cycle_only=False)
     return lines.unionByName(quota.select(*lines.columns))
+
+
+def attainment_trend(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    return M.attainment_trend(rep_performance(spark, root, plan))
+
+
+def quota_coverage(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    return M.quota_coverage(measures(spark, root, plan), plan.scope)

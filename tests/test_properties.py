@@ -232,3 +232,27 @@ def test_salted_attribution_equals_the_plain_join(spark, odd, share):
     plain = rows_of_spark(A.attribute(lines, master).select(*sorted(A.attribute(lines, master).columns)))
     salted = A.attribute_lines(lines, master, hot_share=share, buckets=5)
     assert rows_of_spark(salted.select(*sorted(salted.columns))) == plain
+
+
+def test_attainment_trend_pairs_only_the_previous_calendar_month(spark):
+    # Made-up mart rows: a gap in February, a NULL rep as its own group, a zero quota.
+    perf = spark.createDataFrame(
+        [
+            (d("2026-01-01"), "S", "R", Decimal("10"), Decimal("20"), Decimal("0.5")),
+            (d("2026-03-01"), "S", "R", Decimal("30"), Decimal("20"), Decimal("1.5")),
+            (d("2026-04-01"), "S", "R", Decimal("5"), Decimal("0"), None),
+            (d("2026-02-01"), "S", None, Decimal("7"), Decimal("7"), Decimal("1")),
+            (d("2026-03-01"), "S", None, Decimal("14"), Decimal("7"), Decimal("2")),
+        ],
+        "plan_month date, sub_region string, sales_rep string, actual_amount_reporting decimal(38,9), "
+        "quota_amount_reporting decimal(38,9), attainment_pct decimal(38,9)",
+    )
+    got = {(r.plan_month.isoformat(), r.sales_rep): (r.actual_change, r.attainment_change)
+           for r in M.attainment_trend(perf).collect()}
+    assert got == {
+        ("2026-01-01", "R"): (None, None),
+        ("2026-03-01", "R"): (None, None),
+        ("2026-04-01", "R"): (Decimal("-25"), None),
+        ("2026-02-01", None): (None, None),
+        ("2026-03-01", None): (Decimal("7"), Decimal("1")),
+    }
