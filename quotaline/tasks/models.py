@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotaline.config import DEFAULT_PLAN, Plan
 from quotaline.plans import allocation as A
 from quotaline.plans import marts as M
-from quotaline.plans import masters
+from quotaline.plans import masters, territory
 from quotaline.plans.quota import sales_quota as type_quota
 from quotaline.plans.quota import validate_quota
 from quotaline.sources.tables import Inputs
@@ -119,3 +119,10 @@ def attainment_trend(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN)
 
 def quota_coverage(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     return M.quota_coverage(measures(spark, root, plan), plan.scope)
+
+
+def territory_change_impact(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """Actuals per rep with the contract log before and after its latest weekly load."""
+    i = Inputs(spark, root)
+    previous, latest = territory.latest_load_dates(i.erp_b_rep_contracts)
+    return territory.territory_change_impact(i, previous, latest, plan)

@@ -256,3 +256,30 @@ def test_attainment_trend_pairs_only_the_previous_calendar_month(spark):
         ("2026-02-01", None): (None, None),
         ("2026-03-01", None): (Decimal("7"), Decimal("1")),
     }
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_territory_change_impact_is_the_mart_under_each_log(spark, data_dir, sample):
+    from quotaline.plans import refresh, territory
+
+    root = f"{data_dir}/{sample}"
+    log = read_source(spark, "erp_b_rep_contracts", root)
+    previous, latest = territory.latest_load_dates(log)
+    assert previous is not None and previous < latest
+
+    def per_rep(contracts):
+        perf = refresh.performance(Inputs(spark, root, {"erp_b_rep_contracts": contracts}), Plan())
+        sums = defaultdict(lambda: ZERO)
+        for r in perf.collect():
+            sums[(r.sub_region, r.sales_rep)] += r.actual_amount_reporting
+        return sums
+
+    before = per_rep(territory.contracts_as_of(log, previous))
+    after = per_rep(log)
+    got = {(r.sub_region, r.sales_rep): r for r in models.territory_change_impact(spark, root).collect()}
+    for key in set(got) | set(before) | set(after):
+        row = got.get(key)
+        b, a = (row.actual_amount_before, row.actual_amount_after) if row else (ZERO, ZERO)
+        assert (b, a) == (before[key], after[key]), key
+        if row:
+            assert row.actual_change == a - b
