@@ -70,8 +70,9 @@ def attribute_lines(
     keyed = lines.select(*MASTER_KEYS).where(
         F.col("record_source").isNotNull() & F.col("bill_to_customer_number").isNotNull()
     )
+    # The total is a plain count (partial counts per task, no shuffle of keys).
+    total = keyed.count()
     counts = keyed.groupBy(*MASTER_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
     hot = counts.where(F.col("n") >= max(1.0, hot_share * total)).select(*MASTER_KEYS, F.lit(True).alias("_hot"))
     spread = F.coalesce(
         F.col("_hot") | F.col("record_source").isNull() | F.col("bill_to_customer_number").isNull(), F.lit(False)
