@@ -1,14 +1,22 @@
 """The performance mart kept current while billing lines arrive as a stream.
 
-Billing files landing in a folder are read by Structured Streaming and joined
-(stream-static) to a customer master rebuilt in batch. The actuals are a
-streaming aggregation per month, sub-region and rep in complete mode: the state
-holds one running sum per cell, so it is bounded by months x reps however many
-lines arrive, and a line dated in an earlier month updates that month whenever
-it arrives; nothing is dropped as late. After each micro-batch the whole mart
-(actuals with the batch-built quota) is published as a version named after the
-batch id, so a replayed batch after a restart rewrites the same content and
-the checkpoint guarantees each line is counted once.
+Billing files landing in a folder are read by Structured Streaming, and each
+micro-batch is handled in ``foreachBatch`` as an ordinary batch query, with
+adaptive execution. Its lines are summed per source, customer and month before
+the attribution join, as in the batch marts, so a customer carrying most of a
+batch becomes a handful of rows before any shuffle. The sums are then attributed
+to the batch-built master and summed per month, sub-region and rep.
+
+The running totals are a published table with one row per cell, so they are
+bounded by months x reps however many lines arrive. Each batch publishes a new
+version of the totals (the previous version plus the batch) and then of the
+mart, both named after the batch id. A line dated in an earlier month updates
+that month whenever it arrives; nothing is dropped as late.
+
+Each line is counted once. After a restart, the stream's checkpoint replays an
+unfinished batch with the same files. A replayed batch whose totals version
+exists reuses it instead of adding the lines again, and one whose mart version
+exists is skipped.
 """
 
 from __future__ import annotations
@@ -17,10 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaline.config import Scope
-from quotaline.functions.values import MONEY, money_sum, month_of
-from quotaline.operators.scope import billed_scope, region_test
+from quotaline.functions.values import MONEY, money_sum
 from quotaline.plans import marts as M
-from quotaline.plans.allocation import attribute, quota_cells
+from quotaline.plans.allocation import attributed_cells, quota_cells
 from quotaline.sources import publish as P
 from quotaline.sources.schemas import INPUTS, PERFORMANCE
 
@@ -35,13 +42,17 @@ def billing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.load(f"{landing.rstrip('/')}/*")
 
 
-def streaming_actuals(lines: DataFrame, master: DataFrame, scope: Scope = Scope()) -> DataFrame:
-    """Running actual sums per month, sub-region and rep of an (unbounded) line stream."""
-    tagged = attribute(billed_scope(lines, scope), master)
-    tagged = tagged.where(region_test(F.col("record_source"), F.col("sales_rep"), scope))
-    return tagged.groupBy(
-        month_of("transaction_date").alias("plan_month"), "sub_region", "sales_rep"
-    ).agg(money_sum("amount_net_reporting").alias("actual"))
+def batch_actuals(lines: DataFrame, master: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """Actual sums per month, sub-region and rep of one batch of billing lines."""
+    cells = attributed_cells(lines, master, scope)
+    return cells.groupBy("plan_month", "sub_region", "sales_rep").agg(money_sum("amount").alias("actual"))
+
+
+def add_actuals(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    """Running totals: ``previous`` totals plus a batch, one row per month, sub-region and rep."""
+    return previous.unionByName(batch).groupBy("plan_month", "sub_region", "sales_rep").agg(
+        money_sum("actual").alias("actual")
+    )
 
 
 def mart_from_actuals(actuals: DataFrame, quota: DataFrame, scope: Scope = Scope()) -> DataFrame:
@@ -68,21 +79,31 @@ def run_billing_stream(
     name: str = LIVE_MART,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every billing file not yet seen, publishing the mart after each batch.
+    """Process every billing file not yet seen, publishing totals and mart after each batch.
 
     ``master`` and ``quota`` are static, batch-built DataFrames (ideally read
     from their published layers). Returns the newest published mart.
     """
+    totals_name = f"{name}_actuals"
     if not P.complete_versions(spark, base, name):
         P.write_version(mart_from_actuals(_no_actuals(spark), quota, scope), base, name, "epoch=-initial")
 
-    def publish_batch(totals: DataFrame, epoch_id: int) -> None:
-        P.write_version(mart_from_actuals(totals, quota, scope), base, name, f"epoch={epoch_id:012d}")
+    def publish_batch(lines: DataFrame, epoch_id: int) -> None:
+        version = f"epoch={epoch_id:012d}"
+        if version in P.complete_versions(spark, base, name):
+            return
+        totals = P.published_or_none(spark, base, totals_name, version)
+        if totals is None:
+            earlier = [v for v in P.complete_versions(spark, base, totals_name) if v < version]
+            previous = (
+                P.read_published(spark, base, totals_name, max(earlier)) if earlier else _no_actuals(spark)
+            )
+            totals = P.publish(add_actuals(previous, batch_actuals(lines, master, scope)), base, totals_name, version=version)
+        P.write_version(mart_from_actuals(totals, quota, scope), base, name, version)
 
     query = (
-        streaming_actuals(billing_stream(spark, landing, max_files_per_trigger), master, scope)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
+        billing_stream(spark, landing, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(publish_batch)
         .trigger(availableNow=True)
         .start()

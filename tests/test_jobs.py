@@ -111,6 +111,11 @@ def test_billing_stream_equals_the_batch_mart(spark, sample, scratch, newest_fir
     # A restart with no new files changes nothing.
     again = billings.run_billing_stream(spark, landing, master, quota, f"{scratch}/live", f"{scratch}/ckpt")
     assert rows_of_spark(again) == rows_of_spark(out)
+    # Replaying the same batches under the same batch ids adds nothing.
+    replay = billings.run_billing_stream(
+        spark, landing, master, quota, f"{scratch}/live", f"{scratch}/ckpt-replay", max_files_per_trigger=3
+    )
+    assert rows_of_spark(replay) == rows_of_spark(out)
 
 
 def test_restate_only_touches_chosen_months(spark, sample, scratch):
