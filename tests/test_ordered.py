@@ -7,6 +7,8 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quotaline.operators.ordered import with_previous
 from quotaline.plans import quality
@@ -75,3 +77,27 @@ def test_hot_key_is_split_over_partitions(spark):
     assert "rangepartitioning(k" in plan
     # Every per-key window is also keyed by the range partition.
     assert plan.count("windowspecdefinition(") == plan.count("windowspecdefinition(_part") > 0
+
+
+_row = st.tuples(
+    st.sampled_from(["A", "B", "A ", None]),
+    st.integers(min_value=0, max_value=6),
+    st.sampled_from(["x", "y", None]),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(_row, max_size=40), st.integers(min_value=1, max_value=9))
+def test_with_previous_matches_a_walk_on_any_log(spark, rows, partitions):
+    log = [(i, k, v, dt.date(2025, 1, 1) + dt.timedelta(days=day)) for i, (k, day, v) in enumerate(rows)]
+    df = spark.createDataFrame(log, "id long, k string, v string, d date")
+    got = {r.id: (r.previous, r.is_first) for r in with_previous(df, "k", ["d", "id"], "v", partitions=partitions).collect()}
+    by_key = defaultdict(list)
+    for r in log:
+        by_key[r[1]].append(r)
+    want = {}
+    for history in by_key.values():
+        history.sort(key=lambda r: (r[3], r[0]))
+        for i, r in enumerate(history):
+            want[r[0]] = (history[i - 1][2] if i else None, i == 0)
+    assert got == want
