@@ -97,3 +97,47 @@ def latest_load_dates(contracts: DataFrame) -> tuple[dt.date | None, dt.date | N
         return None, None
     previous = dated.where(F.col("report_date") < F.lit(latest)).agg(F.max("report_date")).first()[0]
     return previous or latest, latest
+
+
+def customer_rep_moves(
+    inputs: Inputs, before: dt.date | None, after: dt.date | None = None, plan: Plan = Plan()
+) -> DataFrame:
+    """ERP_B customers whose rep or sub-region differs between the two states of the contract log.
+
+    The detail behind :func:`territory_change_impact`: one row per ERP_B master
+    key that moves, with its rep and sub-region in each state and the in-cycle
+    billed lines and amount that move with it (0 when it has none). Both
+    masters hold one row per key and the same keys, since the keys come from
+    invoices, so they are joined on the key (NULL a key of its own).
+    """
+    key = "bill_to_customer_number"
+    log = inputs.erp_b_rep_contracts
+
+    def master_b(cutoff: dt.date | None, suffix: str) -> DataFrame:
+        b = masters.customer_master_b(
+            inputs.erp_b_invoices, inputs.erp_b_customers, contracts_as_of(log, cutoff),
+            inputs.erp_b_profit_centers, plan.erp_b,
+        )
+        return b.select(
+            F.col(key).alias(f"key_{suffix}"),
+            F.col("sales_rep").alias(f"rep_{suffix}"),
+            F.col("sub_region").alias(f"sub_region_{suffix}"),
+        )
+
+    # Both sides come from the same invoices, so their keys get distinct names before the join.
+    same = F.col("rep_before").eqNullSafe(F.col("rep_after")) & F.col("sub_region_before").eqNullSafe(
+        F.col("sub_region_after")
+    )
+    moved = (
+        master_b(before, "before")
+        .join(master_b(after, "after"), F.col("key_before").eqNullSafe(F.col("key_after")))
+        .where(~same)
+        .select(F.col("key_before").alias(key), "rep_before", "sub_region_before", "rep_after", "sub_region_after")
+    )
+    cells = billed_cells(billed_scope(inputs.stn_billings, plan.scope)).where(F.col("record_source") == "ERP_B")
+    billed = cells.groupBy(key).agg(F.sum("n_lines").cast("long").alias("n_lines"), money_sum("amount").alias("billed_amount"))
+    return moved.join(billed, key, "left").select(
+        key, "rep_before", "sub_region_before", "rep_after", "sub_region_after",
+        F.coalesce("n_lines", F.lit(0).cast("long")).alias("n_lines"),
+        F.coalesce("billed_amount", F.lit(0).cast(MONEY)).alias("billed_amount"),
+    )

@@ -126,3 +126,10 @@ def territory_change_impact(spark: SparkSession, root: str, plan: Plan = DEFAULT
     i = Inputs(spark, root)
     previous, latest = territory.latest_load_dates(i.erp_b_rep_contracts)
     return territory.territory_change_impact(i, previous, latest, plan)
+
+
+def customer_rep_moves(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """ERP_B customers whose rep changes with the latest weekly contract load, with their billed amount."""
+    i = Inputs(spark, root)
+    previous, latest = territory.latest_load_dates(i.erp_b_rep_contracts)
+    return territory.customer_rep_moves(i, previous, latest, plan)

@@ -283,3 +283,34 @@ def test_territory_change_impact_is_the_mart_under_each_log(spark, data_dir, sam
         assert (b, a) == (before[key], after[key]), key
         if row:
             assert row.actual_change == a - b
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_customer_rep_moves_is_the_difference_of_two_masters(spark, data_dir, sample):
+    from quotaline.plans import territory
+
+    root = f"{data_dir}/{sample}"
+    i = Inputs(spark, root)
+    log = i.erp_b_rep_contracts
+    previous, latest = territory.latest_load_dates(log)
+
+    def reps(contracts):
+        b = masters.customer_master_b(
+            i.erp_b_invoices, i.erp_b_customers, contracts, i.erp_b_profit_centers, Plan().erp_b
+        )
+        return {r.bill_to_customer_number: (r.sales_rep, r.sub_region) for r in b.collect()}
+
+    before, after = reps(territory.contracts_as_of(log, previous)), reps(log)
+    assert set(before) == set(after)
+    from quotaline.operators.scope import billed_scope
+
+    lines, amounts = Counter(), defaultdict(lambda: ZERO)
+    for r in billed_scope(i.stn_billings, Plan().scope).where(F.col("record_source") == "ERP_B").collect():
+        if r.bill_to_customer_number is not None:
+            lines[r.bill_to_customer_number] += 1
+            amounts[r.bill_to_customer_number] += r.amount_net_reporting or ZERO
+    got = {r.bill_to_customer_number: r for r in models.customer_rep_moves(spark, root).collect()}
+    assert set(got) == {k for k in before if before[k] != after[k]}
+    for k, r in got.items():
+        assert (r.rep_before, r.sub_region_before, r.rep_after, r.sub_region_after) == (*before[k], *after[k])
+        assert (r.n_lines, r.billed_amount) == (lines[k], amounts[k])
