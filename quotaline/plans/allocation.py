@@ -55,9 +55,10 @@ def attribute_lines(
 ) -> DataFrame:
     """:func:`attribute` for line-level data, safe when one customer carries most lines.
 
-    A narrow pass over the two key columns finds the keys that carry at least
-    ``hot_share`` of all lines; there are at most ``1 / hot_share`` of them, so
-    they are broadcast. Lines of hot keys, and lines with a NULL key (which
+    A narrow pre-pass over the two key columns finds the keys that carry at
+    least ``hot_share`` of all lines (one small job when the plan is built);
+    there are at most ``1 / hot_share`` of them, so they are collected and
+    broadcast to both joins that need them. Lines of hot keys, and lines with a NULL key (which
     can never match but would otherwise hash into one partition), get a salt
     from a hash of the whole row, deterministic across task retries. Only the
     master rows of hot keys are replicated once per salt. One shuffled join on
@@ -70,10 +71,14 @@ def attribute_lines(
     keyed = lines.select(*MASTER_KEYS).where(
         F.col("record_source").isNotNull() & F.col("bill_to_customer_number").isNotNull()
     )
-    # The total is a plain count (partial counts per task, no shuffle of keys).
-    total = keyed.count()
+    # One job: key counts, and the threshold as a scalar subquery over the same
+    # counts (their shuffle is reused). Keys with at least share x total lines
+    # number at most 1 / share, so collecting them is bounded.
     counts = keyed.groupBy(*MASTER_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    hot = counts.where(F.col("n") >= max(1.0, hot_share * total)).select(*MASTER_KEYS, F.lit(True).alias("_hot"))
+    threshold = F.greatest(F.lit(1.0), counts.agg(F.sum("n") * F.lit(hot_share)).scalar())
+    hot_keys = counts.where(F.col("n") >= threshold).select(*MASTER_KEYS).collect()
+    spark = lines.sparkSession
+    hot = spark.createDataFrame(hot_keys, keyed.schema).select(*MASTER_KEYS, F.lit(True).alias("_hot"))
     spread = F.coalesce(
         F.col("_hot") | F.col("record_source").isNull() | F.col("bill_to_customer_number").isNull(), F.lit(False)
     )

@@ -2,7 +2,9 @@
 
 Every function takes ``(spark, root)``, where ``root`` holds the nine raw
 tables as ``{name}.parquet``, plus an optional :class:`~quotaline.config.Plan`.
-They build one lazy plan; nothing runs until the caller acts on the result.
+They build one lazy plan; nothing runs until the caller acts on the result,
+except the small pre-pass of the line-level joins that finds hot customer keys
+(at most 1,000 of them) and the two report dates the territory comparison starts from.
 """
 
 from __future__ import annotations
