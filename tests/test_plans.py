@@ -36,3 +36,26 @@ def test_allocation_reads_only_needed_billing_columns(spark, data_dir):
     start = text.index("ReadSchema: struct<", text.index("stn_billings"))
     schema = text[start : text.index(">", start)]
     assert "product_title" not in schema and "invoice_number" not in schema
+
+
+def test_stream_batches_are_aggregated_before_the_attribution_join(spark, data_dir):
+    from quotaline.config import Plan
+    from quotaline.plans import masters
+    from quotaline.sources.tables import Inputs
+    from quotaline.streaming import billings
+
+    i = Inputs(spark, f"{data_dir}/sf0.001")
+    batch = billings.batch_actuals(i.stn_billings, masters.build_customer_master(i, Plan()))
+    text = plan_text(batch)
+    scan = text.index("stn_billings")
+    assert text.rfind("partial_sum", 0, scan) != -1, "a partial aggregate must sit above the billing scan"
+
+
+def test_line_level_join_broadcasts_only_the_collected_hot_keys(spark, data_dir):
+    text = plan_text(models.rep_allocation(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    # The hot keys arrive as an in-memory table, not a second aggregate over the
+    # lines; the lines are then joined on key and salt.
+    in_memory = text.count("Scan ExistingRDD[record_source") + text.count("LocalTableScan [record_source")
+    assert in_memory == 2
+    assert "_salt" in text
