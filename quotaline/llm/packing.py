@@ -30,7 +30,7 @@ STEP = 32
 #: Pieces packed together in one task; the histogram is followed within each such group.
 GROUP = 4000
 #: Encoded words each Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _encoders: dict[str, tuple[object, dict[int, list[int]]]] = {}
 

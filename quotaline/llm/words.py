@@ -1,8 +1,8 @@
 """Words, word hashes and shingles of Arrow text columns, as numpy arrays.
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return. Texts are read whole, in slices of a few
-megabytes, so memory is bounded by the slice or by the longest single text.
+form feed and carriage return. Texts are read whole, in slices of half a
+megabyte, so memory is bounded by the slice or by the longest single text.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
-_HASH_SPAN = 1 << 20
+SLICE_BYTES = 1 << 19
+_HASH_SPAN = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 _IN_WORD = np.ones(256, bool)
