@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
+from struct import pack as pack_numbers
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaline.llm.storage import kept
-from quotaline.llm.words import lowered, slices, words
+from quotaline.llm.words import Texts, Words, byte_hashes, lowered, slices, words
 
 WINDOW = 4096
 END_OF_TEXT = 2
@@ -33,10 +35,32 @@ GROUP = 4000
 REMEMBERED = 200_000
 
 _encoders: dict[str, tuple[object, dict[int, list[int]]]] = {}
+#: Byte-level vocabularies write a byte without a visible character as one from U+0100 on, in byte order.
+_UNSEEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SIGNS = {byte: 0x100 + place for place, byte in enumerate(_UNSEEN)}
+_PLAIN = np.zeros(256, bool)
+_PLAIN[ord("a") : ord("z") + 1] = True
+_MARK = np.zeros(256, bool)
+_MARK[[ord("."), ord(",")]] = True
 
 
-def _encoded(path: str, texts) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of a slice's texts, each with its end id, and where each text begins.
+def _without_marks(data: np.ndarray, found: Words) -> Words:
+    """The words with a full stop or comma after an ASCII letter as a word of its own.
+
+    Tokenizers part letters from punctuation, so this changes no token and leaves
+    fewer different words to encode.
+    """
+    last = found.end - 1
+    marked = np.flatnonzero(_MARK[data[last]] & (last > found.start) & _PLAIN[data[last - 1]])
+    start, end = np.insert(found.start, marked + 1, last[marked]), found.end.copy()
+    end[marked] -= 1
+    end = np.insert(end, marked + 1, last[marked] + 1)
+    row = np.insert(found.row, marked + 1, found.row[marked])
+    return Words(row, start, end, byte_hashes(data, start, end))
+
+
+def _encoded(path: str, texts: Texts) -> list[bytes]:
+    """Each text's token ids and the end id, as little-endian 32-bit numbers.
 
     The tokenizer drops white space and never joins text across it, so a text's
     ids are those of its words in a row, and each different word is encoded once.
@@ -47,7 +71,7 @@ def _encoded(path: str, texts) -> tuple[np.ndarray, np.ndarray]:
         _encoders[path] = (Tokenizer.from_file(path), {})
     tokenizer, known = _encoders[path]
     texts = lowered(texts)
-    found = words(texts)
+    found = _without_marks(texts.data, words(texts))
     keys, first, back = np.unique(found.key, return_index=True, return_inverse=True)
     names = keys.tolist()
     missing = [i for i, key in enumerate(names) if key not in known]
@@ -55,45 +79,36 @@ def _encoded(path: str, texts) -> tuple[np.ndarray, np.ndarray]:
         known.clear()
         missing = range(len(names))
     body = texts.data.tobytes()
-    spans = [(found.start[first[i]], found.end[first[i]]) for i in missing]
-    fresh = tokenizer.encode_batch_fast([body[a:b].decode() for a, b in spans], add_special_tokens=False)
-    known.update(zip((names[i] for i in missing), (e.ids for e in fresh), strict=True))
-    ids = [known[key] for key in names]
-    size = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter(chain.from_iterable(ids), np.uint32, size.sum())
-    begin = (np.cumsum(size) - size)[back]
-    count = size[back]
-    per_text = np.bincount(found.row, count, texts.rows).astype(np.int64) + 1
-    offsets = np.concatenate([[0], np.cumsum(per_text)])
-    out = np.full(offsets[-1], END_OF_TEXT, np.uint32)
-    total = np.cumsum(count) - count
-    within = np.arange(count.sum()) - np.repeat(total, count)
-    out[np.repeat(total + found.row, count) + within] = flat[np.repeat(begin, count) + within]
-    return out, offsets
+    start, end = found.start[first].tolist(), found.end[first].tolist()
+    for i in missing:
+        word = body[start[i] : end[i]].decode()
+        if word.isalpha() and word.islower() and is_normalized("NFC", word):
+            # Letters in normal form are one unit to the tokenizer's merges, written byte by byte.
+            unit = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            ids = [token.id for token in tokenizer.model.tokenize(unit)]
+        else:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        known[names[i]] = pack_numbers(f"<{len(ids)}I", *ids)
+    encoded = [known[key] for key in names]
+    parts = [encoded[i] for i in back.tolist()]
+    border = np.searchsorted(found.row, np.arange(texts.rows + 1)).tolist()
+    final = pack_numbers("<I", END_OF_TEXT)
+    return [b"".join(parts[a:b]) + final for a, b in pairwise(border)]
 
 
 def _pieces(path: str, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column(1)):
-                tokens, offsets = _encoded(path, texts)
-                total = np.diff(offsets)
-                cuts = -(-total // window)
-                row = np.repeat(np.arange(texts.rows), cuts)
-                start = (np.arange(len(row)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * window
-                length = np.minimum(total[row] - start, window)
-                at = offsets[row] + start
-                sums = [crc32(tokens[a : a + n]) for a, n in zip(at.tolist(), length.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(texts.first_row, texts.rows).take(pa.array(row)),
-                        pa.array(start),
-                        pa.array(length),
-                        pa.array(sums, pa.int64()),
-                        pa.array(total[row]),
-                    ],
-                    names=["id", "start", "length", "ids_crc32", "doc_tokens"],
-                )
+                rows = []
+                for row, ids in enumerate(_encoded(path, texts), texts.first_row):
+                    total = len(ids) // 4
+                    for start in range(0, total, window):
+                        piece = ids[4 * start : 4 * (start + window)]
+                        rows.append((row, start, len(piece) // 4, crc32(piece), total))
+                row, *rest = (pa.array(column, pa.int64()) for column in zip(*rows, strict=True))
+                names = ["id", "start", "length", "ids_crc32", "doc_tokens"]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), *rest], names=names)
 
     return run
 

@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaline.llm import curriculum, language, packing
+from quotaline.llm import curriculum, language, licences, packing, site_quality, toxicity
+from quotaline.llm.host_rules import host_verdicts
 from quotaline.llm.near_duplicates import near_duplicates
 from quotaline.llm.pseudonyms import pseudonymised
+from quotaline.llm.sketches import edited_fingerprints
 from quotaline.llm.storage import kept
 from quotaline.llm.text import word_count
 
@@ -68,3 +70,37 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every document with e-mail addresses, numbers and dates of persons replaced by linked pseudonyms."""
     return pseudonymised(_table(spark, root, "documents").select("doc_id", "text"), PSEUDONYM_KEY)
+
+
+def host_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass the quality rules, by their own text and by how their source does."""
+    return host_verdicts(_table(spark, root, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of a half-overwritten version, with their likeness."""
+    return edited_fingerprints(_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from the marked ones of four fifths of the documents."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    open_docs = docs.where(_fold(5) != 0)
+    labels = _table(spark, root, "labels").where(_fold(5) != 0).where("toxic is not null").select("doc_id", "toxic")
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    toxic = open_docs.join(labels.where("toxic = 1"), "doc_id", "left_semi").select("text")
+    model = toxicity.train(toxic, open_docs.select("text"), prior)
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality from its text, its source and the source's section in its language."""
+    labels = _table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    return site_quality.site_quality(_table(spark, root, "documents"), labels)
+
+
+def licence_families(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document states."""
+    docs = _table(spark, root, "documents")
+    return licences.licence_notices(docs, licences.train(docs.select("text")))

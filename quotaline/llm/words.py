@@ -84,7 +84,7 @@ def _powers(length: int, inverse: bool) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Polynomial hashes of byte ranges from one running sum per span of bytes."""
     out = np.empty(len(start), np.uint64)
     i = 0
@@ -110,7 +110,7 @@ def words(texts: Texts) -> Words:
     closes[:-1] &= ~inside[1:] | border[1:-1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     row = np.searchsorted(texts.offsets, start, "right") - 1
-    return Words(row, start, end, _hashes(texts.data, start, end))
+    return Words(row, start, end, byte_hashes(texts.data, start, end))
 
 
 def shingles(found: Words, rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
