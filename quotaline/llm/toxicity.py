@@ -22,6 +22,10 @@ from quotaline.llm.words import Texts, lowered, slices, words
 BITS = 20
 #: Word buckets that the classifier looks at, and toxic examples that must hold one.
 MOST_WORDS, LEAST_EXAMPLES = 512, 5
+#: How much more often toxic examples must hold a word than the mixture does.
+LEAST_LIFT = 3.0
+#: Pull of the weights towards zero.
+RIDGE = 3e-6
 
 
 @dataclass(frozen=True)
@@ -90,7 +94,7 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, positives: int
     held, seen = _frequencies(examples), _frequencies(mixture)
     # Words that toxic examples hold more often than the mixture does.
     lift = (held / len(examples)) / ((seen + 1) / len(mixture))
-    worth = np.where((held >= LEAST_EXAMPLES) & (lift > 1.5), held * np.log(np.maximum(lift, 1e-9)), 0)
+    worth = np.where((held >= LEAST_EXAMPLES) & (lift > LEAST_LIFT), held * np.log(np.maximum(lift, 1e-9)), 0)
     chosen = np.sort(np.argsort(-worth)[: min(MOST_WORDS, int((worth > 0).sum()))])
     if not len(chosen):
         return ToxicityModel(weights, float(np.log(prior / (1 - prior))))
@@ -100,12 +104,13 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, positives: int
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         p_chance, u_chance = 1 / (1 + np.exp(-(p @ w))), 1 / (1 + np.exp(-(u @ w)))
-        # Logistic risks: toxic called clean, and clean called toxic (mixture less its toxic part).
-        missed = prior * (p.T @ (p_chance - 1)) / len(p)
-        wronged = u.T @ u_chance / len(u) - prior * (p.T @ p_chance) / len(p)
-        risk = -np.log(1 - u_chance + 1e-9).mean() + prior * np.log(1 - p_chance + 1e-9).mean()
+        # Risk of calling toxic text clean, and clean text toxic (the mixture's less its toxic part).
+        p_slope, u_slope = p_chance * (1 - p_chance), u_chance * (1 - u_chance)
+        missed = -prior * (p.T @ p_slope) / len(p)
+        wronged = u.T @ u_slope / len(u) - prior * (p.T @ p_slope) / len(p)
+        risk = u_chance.mean() - prior * p_chance.mean()
         gradient = missed + wronged if risk >= 0 else -wronged
-        gradient = gradient + 1e-4 * np.r_[w[:-1], 0]
+        gradient = gradient + RIDGE * np.r_[w[:-1], 0]
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         w -= 0.05 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     weights[chosen] = w[:-1]
