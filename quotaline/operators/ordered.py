@@ -1,18 +1,8 @@
-"""The previous row of the same key in a total order, safe when one key holds most rows.
+"""The previous row of the same key in time order, safe when one key holds most rows.
 
-``lag`` over ``Window.partitionBy(key)`` sends every row of a key to one task
-and sorts it there; a customer carrying a third of a log would make that task
-as large as a third of the table. :func:`with_previous` computes the same
-columns with a range-partitioned sort instead:
-
-1. The rows are range-partitioned on ``(key, *order)``. Spark samples the
-   bounds, so partitions are balanced and a hot key spans several of them.
-2. Inside each partition the lag runs per key, so a window group is never
-   larger than one range partition.
-3. The last row of every partition (one row per partition, so its size is
-   bounded by the partition count and it is broadcast) carries the value
-   across partition borders: the first row of a key in a partition continues
-   from the previous non-empty partition when that one ends on the same key.
+``lag`` over a window per key sends every row of a key to one task. Here the
+window is per key and calendar month, so a busy key is spread over its months.
+Only the last value of each month then takes part in joining the months up.
 """
 
 from __future__ import annotations
@@ -30,35 +20,27 @@ def with_previous(
     value: str,
     previous_col: str = "previous",
     first_col: str = "is_first",
-    partitions: int | None = None,
 ) -> DataFrame:
     """``df`` plus the ``value`` of the previous row of the same ``key`` and whether the row is its key's first.
 
     Equivalent to ``lag(value)`` and ``row_number() = 1`` over
     ``Window.partitionBy(key).orderBy(*order)``, with ``order`` ascending and
-    NULLs first, and NULL keys forming one group. Rows tying on the whole
-    order are ordered by ``value`` so reruns give the same answer.
+    NULLs first, and NULL keys forming one group. The first column of ``order``
+    is a date. Rows tying on the whole order are ordered by ``value`` so reruns
+    give the same answer.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, *order, value]
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in sort_cols]).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    within = Window.partitionBy("_part", key).orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols[1:]])
-    local = ranged.withColumn("_prev", F.lag(value).over(within)).withColumn(
-        "_starts", F.row_number().over(within) == 1
-    )
-    last = ranged.groupBy("_part").agg(
-        F.max_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), F.struct(*sort_cols)).alias("_last")
-    )
-    # Empty partitions have no row here, so lag reaches the nearest earlier non-empty one.
-    carry = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carry"))
-    joined = local.join(F.broadcast(carry), "_part", "left")
-    continues = (
-        F.col("_starts") & F.col("_carry").isNotNull() & F.col("_carry.k").eqNullSafe(F.col(key))
-    )
+    ascending = [F.col(c).asc_nulls_first() for c in (*order, value)]
+    staged = df.withColumn("_month", F.trunc(order[0], "month"))
+    within = Window.partitionBy(key, "_month").orderBy(*ascending)
+    staged_rows = staged.withColumns({"_before": F.lag(value).over(within), "_starts": F.row_number().over(within) == 1})
+    last = F.max_by(F.struct(F.col(value).alias("value")), F.struct(*order, value)).alias("_last")
+    months = staged.groupBy(F.col(key).alias("_key"), F.col("_month").alias("_span")).agg(last)
+    earlier = Window.partitionBy("_key").orderBy(F.col("_span").asc_nulls_first())
+    months = months.select("_key", "_span", F.lag("_last").over(earlier).alias("_carry"))
+    same = staged_rows[key].eqNullSafe(months["_key"]) & staged_rows["_month"].eqNullSafe(months["_span"])
+    joined = staged_rows.join(months, same, "left")
     return joined.select(
-        *df.columns,
-        F.when(F.col("_starts"), F.when(continues, F.col("_carry.v"))).otherwise(F.col("_prev")).alias(previous_col),
-        (F.col("_starts") & ~F.coalesce(continues, F.lit(False))).alias(first_col),
+        *[staged_rows[c] for c in df.columns],
+        F.when(F.col("_starts"), F.col("_carry.value")).otherwise(F.col("_before")).alias(previous_col),
+        (F.col("_starts") & F.col("_carry").isNull()).alias(first_col),
     )

@@ -42,8 +42,8 @@ def attribute(lines: DataFrame, master: DataFrame, extra: tuple[str, ...] = ())
 
 # Keys carrying at least this share of all lines are salted; at most 1 / share keys qualify.
 HOT_KEY_SHARE = 0.001
-# Number of join partitions a hot key (or the NULL key) is spread over.
-SALT_BUCKETS = 32
+# Lines of a hot key that one join partition takes; the key is spread over as many as it needs.
+LINES_PER_BUCKET = 250_000
 
 
 def attribute_lines(
@@ -51,7 +51,8 @@ def attribute_lines(
     master: DataFrame,
     extra: tuple[str, ...] = (),
     hot_share: float | None = HOT_KEY_SHARE,
-    buckets: int = SALT_BUCKETS,
+    lines_per_bucket: int = LINES_PER_BUCKET,
+    spread_by: str = "billing_line_id",
 ) -> DataFrame:
     """:func:`attribute` for line-level data, safe when one customer carries most lines.
 
@@ -60,10 +61,11 @@ def attribute_lines(
     there are at most ``1 / hot_share`` of them, so they are collected and
     broadcast to both joins that need them. Lines of hot keys, and lines with a NULL key (which
     can never match but would otherwise hash into one partition), get a salt
-    from a hash of the whole row, deterministic across task retries. Only the
+    from a hash of ``spread_by``, deterministic across task retries. Only the
     master rows of hot keys are replicated once per salt. One shuffled join on
-    key and salt then spreads a hot key over ``buckets`` partitions, and the
-    wide line table is read once. The rows are those of :func:`attribute`.
+    key and salt then spreads a hot key over one partition for every
+    ``lines_per_bucket`` of its lines, and the wide line table is read once. The
+    rows are those of :func:`attribute`.
     """
     if not hot_share:
         return attribute(lines, master, extra)
@@ -76,23 +78,19 @@ def attribute_lines(
     # number at most 1 / share, so collecting them is bounded.
     counts = keyed.groupBy(*MASTER_KEYS).agg(F.count(F.lit(1)).alias("n"))
     threshold = F.greatest(F.lit(1.0), counts.agg(F.sum("n") * F.lit(hot_share)).scalar())
-    hot_keys = counts.where(F.col("n") >= threshold).select(*MASTER_KEYS).collect()
+    hot_keys = counts.where(F.col("n") >= threshold).collect()
     spark = lines.sparkSession
-    hot = spark.createDataFrame(hot_keys, keyed.schema).select(*MASTER_KEYS, F.lit(True).alias("_hot"))
-    spread = F.coalesce(
-        F.col("_hot") | F.col("record_source").isNull() | F.col("bill_to_customer_number").isNull(), F.lit(False)
-    )
-    salted = lines.join(F.broadcast(hot), MASTER_KEYS, "left").withColumn(
-        "_salt", F.when(spread, F.pmod(F.xxhash64(*lines.columns), F.lit(buckets))).otherwise(F.lit(0).cast("long"))
-    )
+    hot = spark.createDataFrame(hot_keys, counts.schema)
+    hot = hot.select(*MASTER_KEYS, F.ceil(F.col("n") / lines_per_bucket).cast("long").alias("_buckets"))
+    no_key = F.col("record_source").isNull() | F.col("bill_to_customer_number").isNull()
+    # A line without a key matches nothing, so its salt needs no counterpart in the master.
+    salt = F.xxhash64(spread_by)
+    salt = F.when(no_key, salt).otherwise(F.pmod(salt, F.coalesce("_buckets", F.lit(1))))
+    salted = lines.join(F.broadcast(hot), MASTER_KEYS, "left").withColumn("_salt", salt).drop("_buckets")
     # One pass over the master: hot keys' rows once per salt, all others with salt 0.
-    salts = F.when(F.coalesce(F.col("_hot"), F.lit(False)), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
-    salted_lookup = (
-        lookup.join(F.broadcast(hot), MASTER_KEYS, "left")
-        .withColumn("_salt", F.explode(F.coalesce(salts, F.array(F.lit(0).cast("long")))))
-        .drop("_hot")
-    )
-    return salted.join(salted_lookup, [*MASTER_KEYS, "_salt"], "left").drop("_salt", "_hot")
+    salts = F.sequence(F.lit(0).cast("long"), F.coalesce("_buckets", F.lit(1)) - 1)
+    salted_lookup = lookup.join(F.broadcast(hot), MASTER_KEYS, "left").withColumn("_salt", F.explode(salts)).drop("_buckets")
+    return salted.join(salted_lookup, [*MASTER_KEYS, "_salt"], "left").drop("_salt")
 
 
 def actual_rows(billings: DataFrame, master: DataFrame, scope: Scope = Scope()) -> DataFrame:

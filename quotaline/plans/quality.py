@@ -235,19 +235,19 @@ def audit_trace(billings: DataFrame, master_with_row_ids: DataFrame, scope: Scop
     )
 
 
-def contract_owner_changes(contracts: DataFrame, partitions: int | None = None) -> DataFrame:
+def contract_owner_changes(contracts: DataFrame) -> DataFrame:
     """Each change of account owner in a customer's dated contract history, plus its first row.
 
     The history is ordered per customer by report date and row id. The lag runs
-    over range partitions of that order (:func:`with_previous`), so a customer
-    with most of the log is spread over many tasks.
+    per customer and month (:func:`with_previous`), so a customer with most of
+    the log is spread over many tasks.
     """
     dated = contracts.where(F.col("report_date").isNotNull()).select(
         "customer_id_norm", "report_date", "source_row_id", "account_owner"
     )
     staged = with_previous(
         dated, "customer_id_norm", ["report_date", "source_row_id"], "account_owner",
-        previous_col="previous_owner", partitions=partitions,
+        previous_col="previous_owner",
     )
     changed = F.col("is_first") | ~F.col("previous_owner").eqNullSafe(F.col("account_owner"))
     return staged.where(changed).select(

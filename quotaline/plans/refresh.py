@@ -96,15 +96,18 @@ def full_refresh(
     )
     mc = layer("customer_master_c", lambda: masters.customer_master_c(inputs.erp_c_customer_master, plan.erp_c))
     master = layer("customer_master", lambda: masters.customer_master(ma, mb, mc))
-    layer(
+    allocation = layer(
         "rep_allocation",
         lambda: A.rep_allocation(inputs.stn_billings, master, quota, plan.scope).withColumn(
             "plan_month", month_of("event_date")
         ),
         partition_by=("plan_month",),
     )
+    # The mart adds up the allocation just published, so the two always agree.
     mart = layer(
-        PERFORMANCE_MART, lambda: performance(inputs, plan, quota, master), partition_by=("plan_month",)
+        PERFORMANCE_MART,
+        lambda: M.rep_performance(A.measures_from_allocation(allocation, plan.scope)),
+        partition_by=("plan_month",),
     )
     return mart.select(*PERFORMANCE.fieldNames())
 

@@ -88,8 +88,8 @@ def territory_change_impact(
 def latest_load_dates(contracts: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     """The last two report dates of the contract log: (previous load, latest load).
 
-    Two single-value aggregates over one column; Parquet statistics answer
-    most of the first.
+    Rows dated ahead of their load are not loads; leave them out of ``contracts``
+    with :func:`contracts_as_of`. Two single-value aggregates over one column.
     """
     dated = contracts.select("report_date").where(F.col("report_date").isNotNull())
     latest = dated.agg(F.max("report_date")).first()[0]

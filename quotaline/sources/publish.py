@@ -14,14 +14,18 @@ publishes, or a caller-chosen key such as a run id or a stream batch id.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+COMMIT = "version string, path string, schema string"
+
 
 def workspace(spark: SparkSession) -> str:
     """The shared folder jobs write to: the session's ``spark.checkpoint.dir``.
@@ -63,32 +67,30 @@ def write_version(
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     spark = df.sparkSession
-    record = spark.createDataFrame([(version, path)], "version string, path string").coalesce(1)
+    record = spark.createDataFrame([(version, path, df.schema.json())], COMMIT).coalesce(1)
     record.write.mode("errorifexists").parquet(f"{base}/{name}/commits/{version}--{attempt}")
     return path
 
 
-def complete_versions(spark: SparkSession, base: str, name: str) -> dict[str, str]:
-    """Committed versions of ``name``: version key -> folder of its first committed attempt."""
+def _committed(spark: SparkSession, base: str, name: str, version: str = "*") -> dict[str, Row]:
+    """Commit records by version; of several attempts the one with the smallest path counts."""
     try:
-        records = (
-            spark.read.option("recursiveFileLookup", "true")
-            .schema("version string, path string")
-            .parquet(f"{base}/{name}/commits")
-            .collect()
-        )
-    except AnalysisException:
+        records = spark.read.schema(COMMIT).parquet(f"{base}/{name}/commits/{version}--*").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
-    out: dict[str, str] = {}
-    for r in records:
-        if r.version not in out or r.path < out[r.version]:
-            out[r.version] = r.path
-    return out
+    return {r.version: r for r in sorted(records, key=lambda r: r.path, reverse=True)}
+
 
+def _open(spark: SparkSession, record: Row) -> DataFrame:
+    """A committed version under the schema it was written with, so an empty one can be read too."""
+    return spark.read.schema(StructType.fromJson(json.loads(record.schema))).parquet(record.path)
 
-def latest_version(spark: SparkSession, base: str, name: str) -> str | None:
-    versions = complete_versions(spark, base, name)
-    return versions[max(versions)] if versions else None
+
+def complete_versions(spark: SparkSession, base: str, name: str) -> dict[str, str]:
+    """Committed versions of ``name``: version key -> folder of its first committed attempt."""
+    return {version: record.path for version, record in _committed(spark, base, name).items()}
 
 
 def publish(
@@ -96,24 +98,26 @@ def publish(
 ) -> DataFrame:
     """Publish ``df`` as the newest version of ``name`` and return it read back."""
     path = write_version(df, base, name, version, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_published(spark: SparkSession, base: str, name: str, version: str | None = None) -> DataFrame:
     """The newest complete version of ``name`` (or the given version)."""
-    versions = complete_versions(spark, base, name)
     if version is not None:
-        if version not in versions:
+        found = published_or_none(spark, base, name, version)
+        if found is None:
             raise FileNotFoundError(f"{name}: no complete version {version}")
-        return spark.read.parquet(versions[version])
+        return found
+    versions = _committed(spark, base, name)
     if not versions:
         raise FileNotFoundError(f"{name}: nothing published under {base}")
-    return spark.read.parquet(versions[max(versions)])
+    return _open(spark, versions[max(versions)])
 
 
 def published_or_none(spark: SparkSession, base: str, name: str, version: str) -> DataFrame | None:
-    path = complete_versions(spark, base, name).get(version)
-    return spark.read.parquet(path) if path else None
+    """One version, found by its name without reading the others' records."""
+    record = _committed(spark, base, name, version).get(version)
+    return _open(spark, record) if record else None
 
 
 def month_column_first(df: DataFrame, month: str = "plan_month") -> DataFrame:

@@ -123,15 +123,26 @@ def quota_coverage(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) ->
     return M.quota_coverage(measures(spark, root, plan), plan.scope)
 
 
-def territory_change_impact(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
-    """Actuals per rep with the contract log before and after its latest weekly load."""
+def _reported(spark: SparkSession, root: str, plan: Plan) -> Inputs:
+    """The inputs with the contract log as of the end of the fiscal cycle.
+
+    Contracts dated weeks ahead would otherwise pass for the latest load. They are
+    left out of both states that are compared.
+    """
     i = Inputs(spark, root)
+    log = territory.contracts_as_of(i.erp_b_rep_contracts, plan.scope.cycle.end)
+    return Inputs(spark, root, overrides={"erp_b_rep_contracts": log})
+
+
+def territory_change_impact(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """Actuals per rep with the contract log before and after its latest weekly load of the cycle."""
+    i = _reported(spark, root, plan)
     previous, latest = territory.latest_load_dates(i.erp_b_rep_contracts)
     return territory.territory_change_impact(i, previous, latest, plan)
 
 
 def customer_rep_moves(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
-    """ERP_B customers whose rep changes with the latest weekly contract load, with their billed amount."""
-    i = Inputs(spark, root)
+    """ERP_B customers whose rep changes with the cycle's latest weekly contract load, with their billed amount."""
+    i = _reported(spark, root, plan)
     previous, latest = territory.latest_load_dates(i.erp_b_rep_contracts)
     return territory.customer_rep_moves(i, previous, latest, plan)

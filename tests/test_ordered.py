@@ -1,14 +1,17 @@
-"""The range-partitioned lag against a plain per-key walk, with one key holding most rows."""
+"""The lag per key and month against a plain per-key walk, with one key holding most rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from quotaline.operators.ordered import with_previous
 from quotaline.plans import quality
@@ -48,10 +51,10 @@ def test_owner_changes_match_a_walk(spark, partitions):
     rows = _history(partitions)
     contracts = spark.createDataFrame(
         rows, "source_row_id long, customer_id_norm string, account_owner string, report_date date"
-    )
+    ).repartition(partitions)
     got = Counter(
         (r.source_row_id, r.previous_owner, r.is_first)
-        for r in quality.contract_owner_changes(contracts, partitions=partitions).collect()
+        for r in quality.contract_owner_changes(contracts).collect()
     )
     assert got == _walk(rows)
 
@@ -59,7 +62,7 @@ def test_owner_changes_match_a_walk(spark, partitions):
 def test_every_row_gets_its_predecessor(spark):
     rows = _history(7)
     df = spark.createDataFrame(rows, "id long, k string, v string, d date")
-    out = {r.id: (r.previous, r.is_first) for r in with_previous(df, "k", ["d", "id"], "v", partitions=5).collect()}
+    out = {r.id: (r.previous, r.is_first) for r in with_previous(df, "k", ["d", "id"], "v").collect()}
     by_key = defaultdict(list)
     for r in rows:
         by_key[r[1]].append(r)
@@ -70,13 +73,30 @@ def test_every_row_gets_its_predecessor(spark):
     assert len(out) == len(rows)
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_large_hot_key_equals_a_plain_lag(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        ids = spark.range(200_000)
+        day = F.expr("date_add(date'2023-01-02', cast(pmod(xxhash64(id), 1400) as int))")
+        owner = F.concat(F.lit("Rep "), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4)))
+        key = F.when(F.col("id") % 3 > 0, "HOT").otherwise(F.concat(F.lit("C"), F.col("id") % 5000))
+        df = ids.select("id", key.alias("k"), owner.alias("v"), day.alias("d"), F.lit("x").alias("extra"))
+        plain = Window.partitionBy("k").orderBy("d", "id")
+        want = df.select("*", F.lag("v").over(plain).alias("previous"), (F.row_number().over(plain) == 1).alias("is_first"))
+        got = with_previous(df, "k", ["d", "id"], "v")
+        assert got.exceptAll(want).count() == 0 and got.count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_hot_key_is_split_over_partitions(spark):
     rows = _history(3)
     df = spark.createDataFrame(rows, "id long, k string, v string, d date")
-    plan = with_previous(df, "k", ["d", "id"], "v", partitions=8)._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning(k" in plan
-    # Every per-key window is also keyed by the range partition.
-    assert plan.count("windowspecdefinition(") == plan.count("windowspecdefinition(_part") > 0
+    plan = with_previous(df, "k", ["d", "id"], "v")._jdf.queryExecution().executedPlan().toString()
+    # The rows themselves are windowed per key and month; only one row per month is windowed per key.
+    assert "hashpartitioning(k" in plan and "_month" in plan
+    assert plan.count("lag(v") == len(re.findall(r"lag\(v[^)]*\) windowspecdefinition\(k#\d+, _month", plan)) > 0
 
 
 _row = st.tuples(
@@ -91,7 +111,7 @@ _row = st.tuples(
 def test_with_previous_matches_a_walk_on_any_log(spark, rows, partitions):
     log = [(i, k, v, dt.date(2025, 1, 1) + dt.timedelta(days=day)) for i, (k, day, v) in enumerate(rows)]
     df = spark.createDataFrame(log, "id long, k string, v string, d date")
-    got = {r.id: (r.previous, r.is_first) for r in with_previous(df, "k", ["d", "id"], "v", partitions=partitions).collect()}
+    got = {r.id: (r.previous, r.is_first) for r in with_previous(df, "k", ["d", "id"], "v").collect()}
     by_key = defaultdict(list)
     for r in log:
         by_key[r[1]].append(r)

@@ -230,7 +230,7 @@ def test_salted_attribution_equals_the_plain_join(spark, odd, share):
     master = masters.build_customer_master(i, Plan())
     lines = i.stn_billings.select("billing_line_id", "record_source", "bill_to_customer_number", "amount_net_reporting")
     plain = rows_of_spark(A.attribute(lines, master).select(*sorted(A.attribute(lines, master).columns)))
-    salted = A.attribute_lines(lines, master, hot_share=share, buckets=5)
+    salted = A.attribute_lines(lines, master, hot_share=share, lines_per_bucket=5)
     assert rows_of_spark(salted.select(*sorted(salted.columns))) == plain
 
 
@@ -264,7 +264,9 @@ def test_territory_change_impact_is_the_mart_under_each_log(spark, data_dir, sam
 
     root = f"{data_dir}/{sample}"
     log = read_source(spark, "erp_b_rep_contracts", root)
+    log = territory.contracts_as_of(log, Plan().scope.cycle.end)  # contracts dated ahead are no loads
     previous, latest = territory.latest_load_dates(log)
+    assert previous < latest <= Plan().scope.cycle.end
     assert previous is not None and previous < latest
 
     def per_rep(contracts):
@@ -292,7 +294,9 @@ def test_customer_rep_moves_is_the_difference_of_two_masters(spark, data_dir, sa
     root = f"{data_dir}/{sample}"
     i = Inputs(spark, root)
     log = i.erp_b_rep_contracts
+    log = territory.contracts_as_of(log, Plan().scope.cycle.end)  # contracts dated ahead are no loads
     previous, latest = territory.latest_load_dates(log)
+    assert previous < latest <= Plan().scope.cycle.end
 
     def reps(contracts):
         b = masters.customer_master_b(
