@@ -18,6 +18,9 @@ from quotaline.llm.text import word_count
 #: Decides the pseudonyms. Set it in the environment to keep them secret.
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "corpus")
 
+#: Documents marked as toxic that the classifier learns from, at most (expected number).
+TOXIC_EXAMPLES = 6000
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -88,7 +91,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     open_docs = docs.where(_fold(5) != 0)
     labels = _table(spark, root, "labels").where(_fold(5) != 0).where("toxic is not null").select("doc_id", "toxic")
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic = open_docs.join(labels.where("toxic = 1"), "doc_id", "left_semi").select("text")
+    # A bounded draw of the marked ids is small enough to broadcast, so no text is shuffled.
+    marked = labels.where("toxic = 1")
+    rate = min(1.0, TOXIC_EXAMPLES / max(1, marked.count()))
+    marked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(rate * (1 << 20))).select("doc_id")
+    toxic = open_docs.join(F.broadcast(marked), "doc_id", "left_semi").select("text")
     model = toxicity.train(toxic, open_docs.select("text"), prior)
     scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
