@@ -59,3 +59,9 @@ def test_line_level_join_broadcasts_only_the_collected_hot_keys(spark, data_dir)
     in_memory = text.count("Scan ExistingRDD[record_source") + text.count("LocalTableScan [record_source")
     assert in_memory == 2
     assert "_salt" in text
+
+
+def test_line_level_jobs_leave_titles_unread(spark, data_dir):
+    for job in (checks.audit_trace, models.approx_amount_quantiles):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "billing_line_id" in plan and "product_title" not in plan
