@@ -25,6 +25,7 @@ from quotaline.config import Scope
 from quotaline.functions.values import MONEY, money_sum, month_of
 from quotaline.operators.conform import typed_nulls
 from quotaline.operators.scope import billed_scope, cycle_test, region_test
+from quotaline.operators.spread import HOT_KEY_SHARE, ROWS_PER_BUCKET, spread_join
 from quotaline.sources.schemas import ALLOCATION
 
 MASTER_KEYS = ["record_source", "bill_to_customer_number"]
@@ -40,57 +41,22 @@ def attribute(lines: DataFrame, master: DataFrame, extra: tuple[str, ...] = ())
     return lines.join(lookup, MASTER_KEYS, "left")
 
 
-# Keys carrying at least this share of all lines are salted; at most 1 / share keys qualify.
-HOT_KEY_SHARE = 0.001
-# Lines of a hot key that one join partition takes; the key is spread over as many as it needs.
-LINES_PER_BUCKET = 250_000
-
-
 def attribute_lines(
     lines: DataFrame,
     master: DataFrame,
     extra: tuple[str, ...] = (),
     hot_share: float | None = HOT_KEY_SHARE,
-    lines_per_bucket: int = LINES_PER_BUCKET,
+    lines_per_bucket: int = ROWS_PER_BUCKET,
     spread_by: str = "billing_line_id",
 ) -> DataFrame:
-    """:func:`attribute` for line-level data, safe when one customer carries most lines.
-
-    A narrow pre-pass over the two key columns finds the keys that carry at
-    least ``hot_share`` of all lines (one small job when the plan is built);
-    there are at most ``1 / hot_share`` of them, so they are collected and
-    broadcast to both joins that need them. Lines of hot keys, and lines with a NULL key (which
-    can never match but would otherwise hash into one partition), get a salt
-    from a hash of ``spread_by``, deterministic across task retries. Only the
-    master rows of hot keys are replicated once per salt. One shuffled join on
-    key and salt then spreads a hot key over one partition for every
-    ``lines_per_bucket`` of its lines, and the wide line table is read once. The
-    rows are those of :func:`attribute`.
+    """:func:`attribute` for line-level data, balanced when one customer carries most lines.
+
+    Without a ``hot_share`` no key is looked for and the join is the plain one.
     """
     if not hot_share:
         return attribute(lines, master, extra)
     lookup = master.select(*MASTER_KEYS, "sales_rep", "sub_region", *extra)
-    keyed = lines.select(*MASTER_KEYS).where(
-        F.col("record_source").isNotNull() & F.col("bill_to_customer_number").isNotNull()
-    )
-    # One job: key counts, and the threshold as a scalar subquery over the same
-    # counts (their shuffle is reused). Keys with at least share x total lines
-    # number at most 1 / share, so collecting them is bounded.
-    counts = keyed.groupBy(*MASTER_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    threshold = F.greatest(F.lit(1.0), counts.agg(F.sum("n") * F.lit(hot_share)).scalar())
-    hot_keys = counts.where(F.col("n") >= threshold).collect()
-    spark = lines.sparkSession
-    hot = spark.createDataFrame(hot_keys, counts.schema)
-    hot = hot.select(*MASTER_KEYS, F.ceil(F.col("n") / lines_per_bucket).cast("long").alias("_buckets"))
-    no_key = F.col("record_source").isNull() | F.col("bill_to_customer_number").isNull()
-    # A line without a key matches nothing, so its salt needs no counterpart in the master.
-    salt = F.xxhash64(spread_by)
-    salt = F.when(no_key, salt).otherwise(F.pmod(salt, F.coalesce("_buckets", F.lit(1))))
-    salted = lines.join(F.broadcast(hot), MASTER_KEYS, "left").withColumn("_salt", salt).drop("_buckets")
-    # One pass over the master: hot keys' rows once per salt, all others with salt 0.
-    salts = F.sequence(F.lit(0).cast("long"), F.coalesce("_buckets", F.lit(1)) - 1)
-    salted_lookup = lookup.join(F.broadcast(hot), MASTER_KEYS, "left").withColumn("_salt", F.explode(salts)).drop("_buckets")
-    return salted.join(salted_lookup, [*MASTER_KEYS, "_salt"], "left").drop("_salt")
+    return spread_join(lines, lookup, MASTER_KEYS, spread_by, hot_share, lines_per_bucket)
 
 
 def actual_rows(billings: DataFrame, master: DataFrame, scope: Scope = Scope()) -> DataFrame:

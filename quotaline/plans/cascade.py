@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotaline.config import ErpARules
+from quotaline.config import ErpARules, ErpBRules
 from quotaline.functions import rules as R
 from quotaline.functions.text import clean, clean_upper
 from quotaline.operators.latest import latest_per_key
@@ -48,6 +48,10 @@ def _geography_rep(origin: Column, bill: Column, rules: ErpARules) -> Column:
     return R.first_match(branches)
 
 
+def _type_rep(channel: Column, rules: CascadeRules) -> Column:
+    return R.first_match([(channel == name, rep) for name, rep in rules.channel_reps])
+
+
 def rep_cascade(
     a_customers: DataFrame,
     a_invoices: DataFrame,
@@ -55,6 +59,7 @@ def rep_cascade(
     b_contracts: DataFrame,
     rules_a: ErpARules = ErpARules(),
     rules: CascadeRules = CascadeRules(),
+    rules_b: ErpBRules = ErpBRules(),
 ) -> DataFrame:
     """One row per ERP_A and ERP_B customer id with each tier's rep, the result and its tier."""
     # ERP_A: no direct field; geography from the customer's latest invoice; type from the channel rule.
@@ -71,23 +76,25 @@ def rep_cascade(
     )
     a = cust_a.join(latest, cust_a["customer_id"] == latest["customer_key"], "left")
     channel = R.channel_a(clean_upper(F.col("c.customer_name")), F.col("c.customer_type_l1"), F.col("c.customer_type_l3"), rules_a)
-    type_rep = R.first_match([(channel == ch, F.lit(rep)) for ch, rep in rules.channel_reps])
     a = a.select(
         F.lit("ERP_A").alias("record_source"),
         "customer_id",
         F.lit(None).cast("string").alias("direct_rep"),
         _geography_rep(F.col("origin_country"), F.col("bill_country"), rules_a).alias("geography_rep"),
-        type_rep.alias("customer_type_rep"),
+        _type_rep(channel, rules).alias("customer_type_rep"),
     )
-    # ERP_B: the latest contract owner is the direct field; the ledger has no geography or type.
+    # ERP_B: the latest contract owner; else the customer's country; else the channel its key and tax id tell.
     contract = latest_per_key(b_contracts, ["customer_id_norm"], "report_date", ["source_row_id"])
-    ids_b = b_customers.select("customer_id").distinct()
-    b = ids_b.join(contract, ids_b["customer_id"] == contract["customer_id_norm"], "left").select(
+    cust_b = b_customers.groupBy("customer_id").agg(F.min(F.struct("country", "individual_tax_id")).alias("c"))
+    channel = R.channel_b(clean("customer_id"), F.lit(None).cast("string"), F.col("c.individual_tax_id"), rules_b)
+    b = cust_b.join(contract, cust_b["customer_id"] == contract["customer_id_norm"], "left").select(
         F.lit("ERP_B").alias("record_source"),
         "customer_id",
         F.col("account_owner").alias("direct_rep"),
-        F.lit(None).cast("string").alias("geography_rep"),
-        F.lit(None).cast("string").alias("customer_type_rep"),
+        R.first_match([(clean_upper("c.country").isin(*codes), rep) for rep, codes in rules_a.cluster_reps]).alias(
+            "geography_rep"
+        ),
+        _type_rep(channel, rules).alias("customer_type_rep"),
     )
     tiers = [
         ("direct", F.col("direct_rep")),

@@ -149,7 +149,7 @@ def approx_amount_quantiles(actual: DataFrame, accuracy: int = 10_000) -> DataFr
 _NARROW = "decimal(37,9)"
 
 
-def _minus(a: str, b: str) -> F.Column:
+def minus(a: str, b: str) -> F.Column:
     return (F.col(a).cast(_NARROW) - F.col(b).cast(_NARROW)).cast(MONEY)
 
 
@@ -176,8 +176,8 @@ def attainment_trend(performance: DataFrame) -> DataFrame:
         F.col("_before.attainment_pct").alias("previous_attainment_pct"),
     ).select(
         "*",
-        _minus("actual_amount_reporting", "previous_actual_amount_reporting").alias("actual_change"),
-        _minus("attainment_pct", "previous_attainment_pct").alias("attainment_change"),
+        minus("actual_amount_reporting", "previous_actual_amount_reporting").alias("actual_change"),
+        minus("attainment_pct", "previous_attainment_pct").alias("attainment_change"),
     )
 
 

@@ -56,6 +56,8 @@ LAYERS = (
     PERFORMANCE_MART,
 )
 
+INPUT_FILES = "input_files"
+
 
 def full_refresh(
     spark: SparkSession,
@@ -69,7 +71,9 @@ def full_refresh(
 
     ``run_id`` names this run's versions; rerunning with the same id resumes
     after the last complete layer. ``stop_after`` ends the run after the named
-    layer with :class:`RefreshStopped`, as a scheduler's stop would.
+    layer with :class:`RefreshStopped`, as a scheduler's stop would. A run records
+    the input files it starts from and does not resume over others, so that its
+    layers all come from the same inputs (:class:`InputsChanged`).
     """
     run_id = run_id or f"run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
 
@@ -82,6 +86,7 @@ def full_refresh(
             raise RefreshStopped(name)
         return done
 
+    _same_inputs(spark, inputs, base, run_id)
     validated = validate_quota(inputs.sales_quota_excel_loaded)
     layer("quota_quarantine", lambda: rejected_quota(validated))
     loaded = layer("sales_quota_loaded", lambda: accepted_quota(validated))
@@ -112,6 +117,21 @@ def full_refresh(
     return mart.select(*PERFORMANCE.fieldNames())
 
 
+def _same_inputs(spark: SparkSession, inputs: Inputs, base: str, run_id: str) -> None:
+    files = inputs.files()
+    if files is None:
+        return
+    known = P.published_or_none(spark, base, INPUT_FILES, run_id)
+    if known is None:
+        P.write_version(files, base, INPUT_FILES, run_id)
+    elif not files.exceptAll(known).union(known.exceptAll(files)).isEmpty():
+        raise InputsChanged(f"input files changed since {run_id} started; refresh under a new run id")
+
+
+class InputsChanged(Exception):
+    """A stopped refresh cannot resume, because its input files are no longer those it started from."""
+
+
 class RefreshStopped(Exception):
     """A refresh ended on request after the named layer; rerun with the same run id to resume."""
 

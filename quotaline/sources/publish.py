@@ -72,15 +72,18 @@ def write_version(
     return path
 
 
-def _committed(spark: SparkSession, base: str, name: str, version: str = "*") -> dict[str, Row]:
-    """Commit records by version; of several attempts the one with the smallest path counts."""
+def _commits(spark: SparkSession, base: str, name: str, version: str = "*") -> DataFrame:
     try:
-        records = spark.read.schema(COMMIT).parquet(f"{base}/{name}/commits/{version}--*").collect()
+        return spark.read.schema(COMMIT).parquet(f"{base}/{name}/commits/{version}--*")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return {}
-    return {r.version: r for r in sorted(records, key=lambda r: r.path, reverse=True)}
+        return spark.createDataFrame([], COMMIT)
+
+
+def _newest(commits: DataFrame) -> Row | None:
+    """The commit record of the newest version; of several attempts the one with the smallest path counts."""
+    return commits.orderBy(F.desc("version"), "path").first()
 
 
 def _open(spark: SparkSession, record: Row) -> DataFrame:
@@ -88,9 +91,9 @@ def _open(spark: SparkSession, record: Row) -> DataFrame:
     return spark.read.schema(StructType.fromJson(json.loads(record.schema))).parquet(record.path)
 
 
-def complete_versions(spark: SparkSession, base: str, name: str) -> dict[str, str]:
-    """Committed versions of ``name``: version key -> folder of its first committed attempt."""
-    return {version: record.path for version, record in _committed(spark, base, name).items()}
+def versions(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Keys of the committed versions of ``name``, one row each."""
+    return _commits(spark, base, name).select("version").distinct()
 
 
 def publish(
@@ -103,21 +106,16 @@ def publish(
 
 def read_published(spark: SparkSession, base: str, name: str, version: str | None = None) -> DataFrame:
     """The newest complete version of ``name`` (or the given version)."""
-    if version is not None:
-        found = published_or_none(spark, base, name, version)
-        if found is None:
-            raise FileNotFoundError(f"{name}: no complete version {version}")
-        return found
-    versions = _committed(spark, base, name)
-    if not versions:
-        raise FileNotFoundError(f"{name}: nothing published under {base}")
-    return _open(spark, versions[max(versions)])
-
-
-def published_or_none(spark: SparkSession, base: str, name: str, version: str) -> DataFrame | None:
-    """One version, found by its name without reading the others' records."""
-    record = _committed(spark, base, name, version).get(version)
-    return _open(spark, record) if record else None
+    found = _newest(_commits(spark, base, name, version or "*"))
+    if found is None:
+        raise FileNotFoundError(f"{name}: no complete version {version or ''} under {base}")
+    return _open(spark, found)
+
+
+def published_or_none(spark: SparkSession, base: str, name: str, version: str = "*") -> DataFrame | None:
+    """One version, found by its name without reading the others' records; by default the newest."""
+    found = _newest(_commits(spark, base, name, version))
+    return _open(spark, found) if found else None
 
 
 def month_column_first(df: DataFrame, month: str = "plan_month") -> DataFrame:

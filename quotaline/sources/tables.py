@@ -9,6 +9,7 @@ incompatible type fails the read instead of producing NULLs.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +56,12 @@ def conform_input(df: DataFrame, schema: StructType, name: str = "table") -> Dat
     )
 
 
-def read_source(spark: SparkSession, name: str, root: str) -> DataFrame:
-    """Read one raw input by name under its declared schema."""
-    if name not in INPUTS:
-        raise KeyError(f"unknown input table {name!r}")
-    return conform_input(spark.read.parquet(table_path(root, name)), INPUTS[name], name)
+def read_source(spark: SparkSession, name: str, root: str, layout: str | None = None) -> DataFrame:
+    """Read one raw input by name under its declared schema, or under that of the input ``layout``."""
+    layout = layout or name
+    if layout not in INPUTS:
+        raise KeyError(f"unknown input table {layout!r}")
+    return conform_input(spark.read.parquet(table_path(root, name)), INPUTS[layout], name)
 
 
 @dataclass
@@ -80,3 +82,12 @@ class Inputs:
             else:
                 self._cache[name] = read_source(self.spark, name, self.root)
         return self._cache[name]
+
+    def files(self) -> DataFrame | None:
+        """Path, size and time of every file behind the tables; their content is not read."""
+        listed = [
+            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .load(table_path(self.root, name)).select("path", "length", "modificationTime")
+            for name in INPUTS if name not in self.overrides
+        ]
+        return reduce(DataFrame.unionByName, listed) if listed else None

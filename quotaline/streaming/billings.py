@@ -9,14 +9,15 @@ to the batch-built master and summed per month, sub-region and rep.
 
 The running totals are a published table with one row per cell, so they are
 bounded by months x reps however many lines arrive. Each batch publishes a new
-version of the totals (the previous version plus the batch) and then of the
-mart, both named after the batch id. A line dated in an earlier month updates
-that month whenever it arrives; nothing is dropped as late.
-
-Each line is counted once. After a restart, the stream's checkpoint replays an
-unfinished batch with the same files. A replayed batch whose totals version
-exists reuses it instead of adding the lines again, and one whose mart version
-exists is skipped.
+version of the totals (the previous version plus the batch) and then the mart. A
+line dated in an earlier month updates that month whenever it arrives; nothing
+is dropped as late.
+
+Each line is counted once. The totals are stored with the stream's checkpoint
+and named after the batch, so both always tell the same story: after a restart,
+a replayed batch whose totals exist reuses them instead of adding the lines
+again, and a new checkpoint reads every file again and starts from zero. Until
+it has caught up, the mart shows only the files read so far.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from quotaline.sources import publish as P
 from quotaline.sources.schemas import INPUTS, PERFORMANCE
 
 LIVE_MART = "rep_performance_live"
+ACTUALS = "actuals"
 
 
 def billing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,26 +86,23 @@ def run_billing_stream(
     ``master`` and ``quota`` are static, batch-built DataFrames (ideally read
     from their published layers). Returns the newest published mart.
     """
-    totals_name = f"{name}_actuals"
-    if not P.complete_versions(spark, base, name):
-        P.write_version(mart_from_actuals(_no_actuals(spark), quota, scope), base, name, "epoch=-initial")
-
-    def publish_batch(lines: DataFrame, epoch_id: int) -> None:
-        version = f"epoch={epoch_id:012d}"
-        if version in P.complete_versions(spark, base, name):
-            return
-        totals = P.published_or_none(spark, base, totals_name, version)
+    state = f"{checkpoint.rstrip('/')}/totals"
+    if P.published_or_none(spark, state, ACTUALS, _after_batch(-1)) is None:
+        P.write_version(_no_actuals(spark), state, ACTUALS, _after_batch(-1))
+    if P.published_or_none(spark, base, name) is None:
+        P.write_version(mart_from_actuals(_no_actuals(spark), quota, scope), base, name)
+
+    def publish_batch(lines: DataFrame, batch: int) -> None:
+        totals = P.published_or_none(spark, state, ACTUALS, _after_batch(batch))
         if totals is None:
-            earlier = [v for v in P.complete_versions(spark, base, totals_name) if v < version]
-            previous = (
-                P.read_published(spark, base, totals_name, max(earlier)) if earlier else _no_actuals(spark)
-            )
-            totals = P.publish(add_actuals(previous, batch_actuals(lines, master, scope)), base, totals_name, version=version)
-        P.write_version(mart_from_actuals(totals, quota, scope), base, name, version)
+            previous = P.read_published(spark, state, ACTUALS, _after_batch(batch - 1))
+            totals = add_actuals(previous, batch_actuals(lines, master, scope))
+            totals = P.publish(totals, state, ACTUALS, version=_after_batch(batch))
+        P.write_version(mart_from_actuals(totals, quota, scope), base, name)
 
     query = (
         billing_stream(spark, landing, max_files_per_trigger)
-        .writeStream.option("checkpointLocation", checkpoint)
+        .writeStream.option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
         .foreachBatch(publish_batch)
         .trigger(availableNow=True)
         .start()
@@ -112,5 +111,10 @@ def run_billing_stream(
     return P.read_published(spark, base, name).select(*PERFORMANCE.fieldNames())
 
 
+def _after_batch(batch: int) -> str:
+    """Version key of the totals once ``batch`` is added; -1 stands for the start."""
+    return f"batches={batch + 1:012d}"
+
+
 def _no_actuals(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "plan_month date, sub_region string, sales_rep string, actual decimal(38,9)")

@@ -51,7 +51,7 @@ def contract_owner_changes(spark: SparkSession, root: str, plan: Plan = DEFAULT_
 def rep_cascade(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     i = Inputs(spark, root)
     return cascade.rep_cascade(
-        i.erp_a_customers, i.erp_a_invoices, i.erp_b_customers, i.erp_b_rep_contracts, plan.erp_a
+        i.erp_a_customers, i.erp_a_invoices, i.erp_b_customers, i.erp_b_rep_contracts, plan.erp_a, rules_b=plan.erp_b
     )
 
 

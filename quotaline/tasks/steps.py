@@ -16,6 +16,7 @@ from quotaline.functions import rules as R
 from quotaline.functions.text import clean, clean_upper, contains_any, is_present, starts_with_any
 from quotaline.functions.values import month_of, parse_iso_date, parse_plain_decimal
 from quotaline.operators.scope import drop_blank, in_cycle, in_segment, region_test, since
+from quotaline.operators.spread import spread_join
 from quotaline.plans import allocation as A
 from quotaline.plans import masters
 from quotaline.plans.quota import sales_quota as type_quota
@@ -108,8 +109,10 @@ def like_predicate(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) ->
 def invoice_customer_join(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     i = Inputs(spark, root)
     inv = i.erp_a_invoices.select("source_row_id", clean("customer_id").alias("customer_key"))
-    cust = i.erp_a_customers.select("customer_id", "customer_name", "city", "customer_type_l1", "customer_type_l3")
-    j = inv.join(cust, inv["customer_key"] == cust["customer_id"], "left")
+    cust = i.erp_a_customers.select(
+        F.col("customer_id").alias("customer_key"), "customer_name", "city", "customer_type_l1", "customer_type_l3"
+    )
+    j = spread_join(inv, cust, ["customer_key"], "source_row_id")
     return j.select("source_row_id", "customer_key", "customer_name", "city", "customer_type_l1", "customer_type_l3")
 
 
@@ -117,9 +120,9 @@ def latest_contract_join(spark: SparkSession, root: str, plan: Plan = DEFAULT_PL
     i = Inputs(spark, root)
     inv = i.erp_b_invoices.select("source_row_id", clean("customer_id").alias("customer_key"))
     latest = masters.latest_contract(i.erp_b_rep_contracts).select(
-        "customer_id_norm", "account_owner", "account_group", "report_date"
+        F.col("customer_id_norm").alias("customer_key"), "account_owner", "account_group", "report_date"
     )
-    j = inv.join(latest, inv["customer_key"] == latest["customer_id_norm"], "left")
+    j = spread_join(inv, latest, ["customer_key"], "source_row_id")
     return j.select("source_row_id", "customer_key", "account_owner", "account_group", "report_date")
 
 
@@ -300,8 +303,8 @@ def tax_id_resolve(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) ->
 def channel_b(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     i = Inputs(spark, root)
     inv = i.erp_b_invoices.select("source_row_id", clean("customer_id").alias("customer_key"), "profit_center")
-    cust = i.erp_b_customers.select("customer_id", "individual_tax_id")
-    j = inv.join(cust, inv["customer_key"] == cust["customer_id"], "left")
+    cust = i.erp_b_customers.select(F.col("customer_id").alias("customer_key"), "individual_tax_id")
+    j = spread_join(inv, cust, ["customer_key"], "source_row_id")
     seg = R.channel_b(F.col("customer_key"), F.col("profit_center"), F.col("individual_tax_id"), plan.erp_b)
     return j.select("source_row_id", "customer_key", seg.alias("customer_segment"))
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from quotaline.tasks import checks, jobs, models, steps
+from quotaline.tasks import checks, jobs, models, reviews, steps
 
-MODULES = (models, steps, checks, jobs)
+MODULES = (models, steps, checks, reviews, jobs)
 
 
 def query(name: str):

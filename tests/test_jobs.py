@@ -36,7 +36,7 @@ def test_publish_makes_only_committed_versions_visible(spark, scratch):
     # An attempt whose data landed but whose commit record never did stays invisible.
     second.write.parquet(f"{base}/t/data/v=999999999999999-crashed/attempt=x")
     assert sorted(r.x for r in P.read_published(spark, base, "t").collect()) == [2, 3]
-    assert len(P.complete_versions(spark, base, "t")) == 2
+    assert P.versions(spark, base, "t").count() == 2
 
 
 def test_layer_publish_equals_the_mart_and_replaces_old_content(spark, sample):
@@ -53,7 +53,7 @@ def test_full_refresh_resumes_after_a_stop_without_duplicates(spark, sample, scr
     i = Inputs(spark, sample)
     with pytest.raises(refresh.RefreshStopped):
         refresh.full_refresh(spark, i, base, Plan(), run_id, stop_after="customer_master")
-    assert P.complete_versions(spark, base, "rep_performance") == {}
+    assert P.versions(spark, base, "rep_performance").isEmpty()
     resumed = rows_of_spark(refresh.full_refresh(spark, i, base, Plan(), run_id))
     clean = rows_of_spark(refresh.full_refresh(spark, i, f"{scratch}/clean", Plan(), "run=clean"))
     assert resumed == clean
@@ -102,20 +102,37 @@ def test_billing_stream_equals_the_batch_mart(spark, sample, scratch, newest_fir
     lines = i.stn_billings.withColumn("_q", F.coalesce(F.quarter("transaction_date") + F.year("transaction_date") * 4, F.lit(0)))
     quarters = sorted((r._q for r in lines.select("_q").distinct().collect()), reverse=newest_first)
     landing = f"{scratch}/landing"
-    for n, q in enumerate(quarters):
-        lines.where(F.col("_q") == q).drop("_q").write.parquet(f"{landing}/batch-{n:03d}")
-    out = billings.run_billing_stream(
-        spark, landing, master, quota, f"{scratch}/live", f"{scratch}/ckpt", max_files_per_trigger=3
-    )
-    assert rows_of_spark(out) == rows_of_spark(models.rep_performance(spark, sample))
-    # A restart with no new files changes nothing.
-    again = billings.run_billing_stream(spark, landing, master, quota, f"{scratch}/live", f"{scratch}/ckpt")
-    assert rows_of_spark(again) == rows_of_spark(out)
-    # Replaying the same batches under the same batch ids adds nothing.
-    replay = billings.run_billing_stream(
-        spark, landing, master, quota, f"{scratch}/live", f"{scratch}/ckpt-replay", max_files_per_trigger=3
-    )
-    assert rows_of_spark(replay) == rows_of_spark(out)
+
+    def land(numbers):
+        for n in numbers:
+            lines.where(F.col("_q") == quarters[n]).drop("_q").write.parquet(f"{landing}/batch-{n:03d}")
+
+    def run(checkpoint):
+        return rows_of_spark(billings.run_billing_stream(
+            spark, landing, master, quota, f"{scratch}/live", f"{scratch}/{checkpoint}", max_files_per_trigger=3
+        ))
+
+    want = rows_of_spark(models.rep_performance(spark, sample))
+    half = len(quarters) // 2
+    land(range(half))
+    assert run("first") != want
+    land(range(half, len(quarters)))
+    # A new checkpoint over the same published folder counts the files of both halves, once each.
+    assert run("second") == want
+    # The first stream goes on where it was, and a restart with no new files changes nothing.
+    assert run("first") == want
+    assert run("first") == want
+
+
+def test_full_refresh_does_not_resume_over_changed_inputs(spark, sample, scratch):
+    root = f"{scratch}/raw"
+    for name in INPUTS:
+        read_source(spark, name, sample).write.parquet(f"{root}/{name}.parquet")
+    with pytest.raises(refresh.RefreshStopped):
+        refresh.full_refresh(spark, Inputs(spark, root), f"{scratch}/r", Plan(), "run=a", stop_after="sales_quota_loaded")
+    read_source(spark, "stn_billings", sample).limit(5).write.mode("append").parquet(f"{root}/stn_billings.parquet")
+    with pytest.raises(refresh.InputsChanged):
+        refresh.full_refresh(spark, Inputs(spark, root), f"{scratch}/r", Plan(), "run=a")
 
 
 def test_restate_only_touches_chosen_months(spark, sample, scratch):

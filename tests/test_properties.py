@@ -147,7 +147,12 @@ def test_rep_cascade_tiers(spark):
             dict(origin_country="A2", customer_id=" 1 ", country_code="xx", transaction_date=d("2025-01-01")),
             dict(origin_country="A2", customer_id="2", country_code="QQ", transaction_date=d("2025-01-01")),
         ],
-        "erp_b_customers": [dict(customer_id="B1"), dict(customer_id="B2")],
+        "erp_b_customers": [
+            dict(customer_id="B1", country="XX"),
+            dict(customer_id="B2", country="Country B"),
+            dict(customer_id="B3", country=" xx", individual_tax_id="1"),
+            dict(customer_id="B4", individual_tax_id="1"),
+        ],
         "erp_b_rep_contracts": [
             dict(customer_id_norm="B1", account_owner="Rep — South B", report_date=d("2026-01-05")),
             dict(customer_id_norm="B2", account_owner=None, report_date=d("2026-01-05")),
@@ -161,6 +166,8 @@ def test_rep_cascade_tiers(spark):
         ("ERP_A", "3"): ("Unassigned", "default"),
         ("ERP_B", "B1"): ("Rep — South B", "direct"),
         ("ERP_B", "B2"): ("Unassigned", "default"),
+        ("ERP_B", "B3"): ("Rep — Cluster Central", "geography"),
+        ("ERP_B", "B4"): ("Rep — Direct Accounts", "customer_type"),
     }
 
 
