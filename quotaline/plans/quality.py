@@ -9,6 +9,8 @@ keys are collapsed map-side and the joins see customers x months rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
@@ -20,7 +22,8 @@ from quotaline.operators.conform import check_contract
 from quotaline.operators.ordered import with_previous
 from quotaline.operators.scope import billed_scope, cycle_test, region_test
 from quotaline.plans.allocation import MASTER_KEYS, attribute, attribute_lines, billed_cells, quota_cells
-from quotaline.sources.schemas import CUSTOMER_MASTER
+from quotaline.sources.schemas import CUSTOMER_MASTER, INPUTS
+from quotaline.sources.tables import rows_read
 
 
 def _zero() -> F.Column:
@@ -256,17 +259,10 @@ def contract_owner_changes(contracts: DataFrame) -> DataFrame:
 
 
 def source_scan(spark: SparkSession, root: str) -> DataFrame:
-    """One row per raw input: rows read and declared columns, after a strict read."""
-    from functools import reduce
-
-    from quotaline.sources.schemas import INPUTS
-    from quotaline.sources.tables import read_source
-
+    """One row per raw input: rows read and declared columns. Fails if any part file lacks a column or mistypes it."""
     parts = [
-        read_source(spark, name, root).agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).cast(LongType()).alias("n_rows"),
-            F.lit(len(schema.fields)).cast("int").alias("n_columns"),
+        rows_read(spark, name, root).select(
+            F.lit(name).alias("table_name"), "n_rows", F.lit(len(schema.fields)).cast("int").alias("n_columns")
         )
         for name, schema in INPUTS.items()
     ]

@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, ShortType, ByteType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, ShortType, ByteType, StructField, StructType
 
 from quotaline.operators.conform import ContractError
 from quotaline.sources.schemas import INPUTS
@@ -64,6 +64,32 @@ def read_source(spark: SparkSession, name: str, root: str, layout: str | None =
     return conform_input(spark.read.parquet(table_path(root, name)), INPUTS[layout], name)
 
 
+#: Stand in for a column that a part file lacks; no real value equals them.
+ABSENT = {
+    "string": "'(this file has no such column)'",
+    "bigint": "-9223372036854775807L",
+    "date": "DATE '+183000-01-01'",
+    "decimal(38,9)": "-99999999999999999999999999999.999999999BD",
+}
+
+
+def rows_read(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """One row with ``n_rows``, the rows of an input, after reading every declared column of every part file.
+
+    The job fails if any file lacks a column or holds it under another type, whichever
+    file Spark took the table's schema from. A missing column is read as its value in
+    :data:`ABSENT`, as a column added to a table later is read as its default.
+    """
+    read_source(spark, name, root)
+    kinds = {f.name: ABSENT[f.dataType.simpleString()] for f in INPUTS[name].fields}
+    schema = StructType([StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": kinds[f.name]}) for f in INPUTS[name].fields])
+    absent = {column: F.col(column).eqNullSafe(F.expr(value)) for column, value in kinds.items()}
+    columns = F.concat_ws(", ", *[F.when(test, column) for column, test in absent.items()])
+    failure = F.raise_error(F.concat(F.lit(f"{name}: a part file has no column "), columns)).cast("int")
+    row = F.when(reduce(lambda a, b: a | b, absent.values()), failure).otherwise(1)
+    return spark.read.schema(schema).parquet(table_path(root, name)).agg(F.count(row).alias("n_rows"))
+
+
 @dataclass
 class Inputs:
     """Raw inputs of one root location, read lazily; ``overrides`` replaces tables by name."""

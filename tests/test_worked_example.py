@@ -157,3 +157,52 @@ def test_reconciliation_reports_the_fan_out_excess(example):
         assert r.allocated_amount == r.billed_amount - r.dropped_amount + r.excess_amount
     total = sum(r.allocated_amount for r in rows.values() if r.record_source != "QUOTA")
     assert total == Decimal("520")
+
+
+def _rows(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=str)
+
+
+def test_gaps_and_fan_out_by_customer(example):
+    master = masters.build_customer_master(example, Plan())
+    lost = quality.unattributed_billings(A.attributed_cells(example.stn_billings, master))
+    assert _rows(lost, "record_source", "bill_to_customer_number", "n_lines", "amount_reporting", "first_date", "last_date") == [
+        ("ERP_B", "700", 1, Decimal(30), d("2026-01-11"), d("2026-01-11"))
+    ]
+    # Customer 300 was invoiced under both origins, so its one line counts twice.
+    twice = quality.attribution_fanout(example.stn_billings, master)
+    columns = ("record_source", "bill_to_customer_number", "n_master_rows", "n_reps", "n_lines", "billed_amount", "excess_amount")
+    assert _rows(twice, *columns) == [("ERP_A", "300", 2, 2, 1, Decimal(50), Decimal(50))]
+
+
+def test_master_check_counts(example):
+    found = quality.master_contract_check(masters.build_customer_master(example, Plan()))
+    rows = {(r.record_source, r.check): (r.n_keys, r.n_rows) for r in found.collect()}
+    assert len(rows) == 9
+    assert {k: v for k, v in rows.items() if v != (0, 0)} == {("ERP_A", "duplicate_key"): (1, 2), ("ERP_A", "conflicting_rep"): (1, 2)}
+
+
+def test_reps_by_source_and_holes_in_the_plan(example):
+    master = masters.build_customer_master(example, Plan())
+    cells = A.attributed_cells(example.stn_billings, master)
+    measures = A.measures_from_cells(cells, sales_quota(example.sales_quota_excel_loaded))
+    reps = M.cross_source_reps(measures)
+    assert _rows(reps, "sales_rep", "actual_erp_a", "actual_erp_b", "actual_erp_c", "actual_erp_global", "actual_total", "n_sources") == sorted(
+        [
+            ("Rep — Country A1", Decimal(130), Decimal(0), Decimal(0), Decimal(0), Decimal(130), 1),
+            ("Unassigned", Decimal(50), Decimal(0), Decimal(0), Decimal(0), Decimal(50), 1),
+            ("Rep — Cluster Central", Decimal(70), Decimal(0), Decimal(0), Decimal(0), Decimal(70), 1),
+            ("Rep — South B", Decimal(0), Decimal(200), Decimal(0), Decimal(0), Decimal(200), 1),
+            (None, Decimal(0), Decimal(30), Decimal(0), Decimal(0), Decimal(30), 1),
+            ("Rep — Southern Cluster", Decimal(0), Decimal(0), Decimal(40), Decimal(0), Decimal(40), 1),
+        ],
+        key=lambda row: str((row[0],)),
+    )
+    holes = {(r.plan_month, r.sales_rep): (r.gap, r.actual_rows, r.quota_rows) for r in M.quota_coverage(measures).collect()}
+    assert holes == {
+        (d("2026-01-01"), "Unassigned"): ("no_quota", 1, 0),
+        (d("2026-01-01"), None): ("no_quota", 1, 0),
+        (d("2026-02-01"), "Rep — Southern Cluster"): ("no_quota", 1, 0),
+        (d("2026-12-01"), "Rep — Cluster Central"): ("no_quota", 1, 0),
+        (d("2026-01-01"), "Rep — North B"): ("no_actuals", 0, 1),
+    }
