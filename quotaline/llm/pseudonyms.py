@@ -21,7 +21,8 @@ FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 IPV4 = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 DATE = r"(?<![\w-])(?:1[89]|2[01])\d\d-\d\d-\d\d(?![\w-])"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# Whole, or in the groups printed on cards, so that a number beside it is not taken for a part of it.
+CARD = r"(?<!\w)(?<!\d-)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|-\d)"
 PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?!\w)"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 PERSONAL = "|".join(f"(?:{p})" for p in (EMAIL, IPV4, DATE, PHONE, SOCIAL, CARD))

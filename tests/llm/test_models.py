@@ -69,6 +69,7 @@ def test_pseudonyms_keep_format_and_links(spark):
         (2, "Write to jo.doe7@mail.example.com or +1 (212) 555-0147, from 10.20.30.40 on 2024-02-29."),
         (3, "jo.doe7@mail.example.com was here; 2024-02-30 is no date"),
         (4, None), (5, ""), (6, "nothing to hide, 12345"),
+        (7, "12 4111111111111111 2024 and 7 4111-1111-1111-1111-"),
     ]
     got = {r.doc_id: r for r in pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "made-up key").collect()}
     import re
@@ -83,4 +84,5 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[3].text.split("@")[0] == got[2].text.split("@")[0].removeprefix("Write to ")
     assert got[3].text.endswith("2024-02-30 is no date")
     assert [got[i].text for i in (4, 5, 6)] == [None, "", "nothing to hide, 12345"]
-    assert [got[i].n_replaced for i in range(1, 7)] == [2, 4, 1, 0, 0, 0]
+    assert got[7].text == f"12 {plain} 2024 and 7 {'-'.join(plain[i : i + 4] for i in range(0, 16, 4))}-"
+    assert [got[i].n_replaced for i in range(1, 8)] == [2, 4, 1, 0, 0, 0, 2]
