@@ -31,6 +31,23 @@ def test_a_mostly_bad_host_goes_as_a_whole(spark):
     assert {r.source for r in got.where("kept").join(spark.createDataFrame(rows, "doc_id long, text string, source string"), "doc_id").collect()} == {"fine"}
 
 
+def test_symbols_and_repeated_lines_fail_and_count_for_the_host(spark):
+    # Made-up texts: plain prose, prose strewn with symbols, and a list that repeats its lines.
+    words = [f"w{i}" for i in range(60)]
+    good, symbols = " ".join(words), " ".join(w + "#" * (i % 5 == 0) for i, w in enumerate(words))
+    some = " ".join(w + "#" * (i % 15 == 0) for i, w in enumerate(words))
+    lines = "\n".join([*words, *["same"] * 50])
+    rows = [(i, good, "fine") for i in range(297)] + [(297, symbols, "fine"), (298, lines, "fine"), (299, some, "fine")]
+    rows += [(1000 + i, symbols if i % 5 < 2 else good, "poor") for i in range(300)] + [(1300, some, "poor")]
+    rows += [(2000 + i, symbols if i % 5 else good, "bad") for i in range(100)]
+    got = {r.doc_id: r for r in host_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [got[i].kept for i in (0, 297, 298, 299)] == [True, False, False, True]
+    # Some symbols pass on a good host only; a clean text passes unless most of its host's fail.
+    assert [got[i].kept for i in (1000, 1002, 1300, 2000)] == [False, True, False, False]
+    assert got[2000].host_failing > 0.5 > got[1002].host_failing > got[0].host_failing
+
+
 def test_fingerprints_follow_an_edit(docs, texts):
     rows = {r.doc_id: r for r in edited_fingerprints(docs).collect()}
     ids = sorted(rows)
