@@ -1,9 +1,11 @@
-"""Licence notices in documents, by a paragraph classifier and a comparison with templates.
-
-A logistic regression over hashed words and word pairs names the licence family
-of each paragraph or says that it is none. It is trained on variations of the
-templates below against paragraphs of the corpus. A prediction counts only if the
-paragraph holds most of the words of one of the family's templates, in order.
+"""Licence notices in documents, by a classifier of word windows and a comparison with templates.
+
+Overlapping windows of about the length of a notice run over each paragraph, so a
+notice is found alone on its line and amid prose alike. A logistic regression over
+hashed words and word pairs names the licence family of each window or says that it
+is none. It is trained on variations of the templates below against stretches of the
+corpus. A prediction counts only if the window holds most of the words of one of the
+family's templates, in order.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotaline.llm.words import Texts, lowered, mixed, slices, words
+from quotaline.llm.words import Texts, Words, lowered, mixed, slices, words
 
 #: Wording by which each licence family is commonly stated.
 TEMPLATES = {
@@ -30,14 +32,18 @@ TEMPLATES = {
 }
 FAMILIES = tuple(TEMPLATES)
 BITS = 16
-#: Share of a template's words that must stand in the paragraph, in order.
+#: Words per window. Windows begin every quarter of their width, so one of them holds a whole notice of up to three quarters.
+WIDTHS = (8, 16, 24)
+#: Stretches of the corpus that the classifier learns from, at most.
+MOST_STRETCHES = 10_000
+#: Share of a template's words that must stand in the window, in order.
 LEAST_COVER = 0.8
 _FILLERS = "this work is the project code see file for details copyright by and its contents are version 1.0 2.0 3 4.0".split()
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Per word bucket its weight for each family; the threshold keeps unknown paragraphs out."""
+    """Per word bucket its weight for each family; the threshold keeps windows without a notice out."""
 
     weights: np.ndarray
     bias: np.ndarray
@@ -58,21 +64,41 @@ def _paragraphs(texts: Texts) -> tuple[Texts, np.ndarray]:
     return Texts(0, texts.data, np.append(begins, len(texts.data))), np.searchsorted(texts.offsets, begins, "right") - 1
 
 
+def _pair_keys(key: np.ndarray) -> np.ndarray:
+    return mixed(key[:-1] * np.uint64(3) + key[1:])
+
+
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Row and bucket of every word and of every pair of neighbouring words."""
     found = words(texts)
     pair = found.row[1:] == found.row[:-1]
-    keys = np.concatenate([found.key, mixed(found.key[:-1][pair] * np.uint64(3) + found.key[1:][pair])])
+    keys = np.concatenate([found.key, _pair_keys(found.key)[pair]])
     return np.concatenate([found.row, found.row[1:][pair]]), (keys >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def _logits(texts: Texts, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    row, bucket = _features(texts)
-    telling = np.flatnonzero(weights.any(1)[bucket])
-    row, bucket = row[telling], bucket[telling]
-    size = np.sqrt(np.maximum(1, np.diff(texts.offsets) / 6))
-    sums = np.stack([np.bincount(row, weights[bucket, k], texts.rows) for k in range(weights.shape[1])], 1)
-    return sums / size[:, None] + bias
+def _windows(found: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the windows of each width over every row's words."""
+    counts = np.bincount(found.row, minlength=rows)
+    first = np.cumsum(counts) - counts
+    place, left = np.arange(len(found.row)) - first[found.row], counts[found.row]
+    begins, ends = [], []
+    for width in WIDTHS:
+        step = width // 4
+        # A window is needed only where the one before it has not reached the row's end.
+        at = np.flatnonzero((place % step == 0) & ((place == 0) | (place - step + width < left)))
+        begins.append(at)
+        ends.append(at + np.minimum(width, left[at] - place[at]))
+    return np.concatenate(begins), np.concatenate(ends)
+
+
+def _logits(found: Words, begin: np.ndarray, end: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Each family's logit for the words from ``begin`` to ``end``, from running sums over all words."""
+    bucket = lambda keys: (keys >> np.uint64(64 - BITS)).astype(np.int64)
+    single, pairs = np.zeros((2, len(found.row) + 1, weights.shape[1]))
+    np.cumsum(weights[bucket(found.key)], axis=0, out=single[1:])
+    np.cumsum(weights[bucket(_pair_keys(found.key))], axis=0, out=pairs[2:])
+    size = np.sqrt(np.maximum(1, (found.end[end - 1] - found.start[begin]) / 6))
+    return (single[end] - single[begin] + pairs[end] - pairs[begin + 1]) / size[:, None] + bias
 
 
 def _as_texts(values: list[str]) -> Texts:
@@ -80,16 +106,18 @@ def _as_texts(values: list[str]) -> Texts:
 
 
 def train(corpus: DataFrame, sample: int = 3000, steps: int = 300, seed: int = 3) -> LicenceModel:
-    """A model against the paragraphs of about ``sample`` texts of ``corpus(text)`` at most."""
+    """A model against stretches of about ``sample`` texts of ``corpus(text)`` at most."""
     corpus = corpus.where("text is not null")
     rate = min(1.0, sample / max(1, corpus.count()))
     drawn = corpus.where(F.pmod(F.xxhash64("text", F.lit("licences")), F.lit(1 << 20)) < int(rate * (1 << 20))).dropDuplicates()
-    lines = drawn.select(F.explode(F.split("text", "\n")).alias("line")).where("length(line) between 8 and 2000")
-    known = {t for ts in TEMPLATES.values() for t in ts}
+    known = sorted({t for ts in TEMPLATES.values() for t in ts})
+    line = F.explode(F.split("text", "\n")).alias("line")
+    lines = drawn.select(line).select(F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", " ")).alias("line"))
+    lines = lines.where("line != ''").where(~F.col("line").rlike("|".join(known)))
+    parts = lines.select(F.split("line", " ").alias("w")).select("w", F.explode(F.sequence(F.lit(1), F.size("w"), F.lit(WIDTHS[-1]))).alias("at"))
+    parts = parts.select(F.array_join(F.slice("w", F.col("at"), F.lit(WIDTHS[-1])), " ").alias("part"))
+    others = [r["part"] for r in parts.orderBy(F.xxhash64("part"), "part").limit(MOST_STRETCHES).collect()]
     draws = np.random.default_rng(seed)
-    others = sorted(r["line"] for r in lines.where(F.pmod(F.xxhash64("line"), F.lit(4)) == 0).toLocalIterator())
-    plain = lambda line: " ".join("".join(c if c.isalnum() else " " for c in line.lower()).split())
-    others = [line for line in map(plain, others) if line and not any(t in line for t in known)]
     notices, label = [], []
     for k, family in enumerate(FAMILIES):
         for template in TEMPLATES[family]:
@@ -120,15 +148,16 @@ def train(corpus: DataFrame, sample: int = 3000, steps: int = 300, seed: int = 3
         w -= 4.0 * (x.T @ error + 1e-5 * w)
         bias -= 4.0 * error.sum(0)
     weights[inside] = w
-    # Calibrated on paragraphs of the corpus: one in a thousand may pass on to the comparison.
-    free = (x[len(notices) :] @ w + bias).max(1)
-    return LicenceModel(weights, bias, float(max(-1.0, np.quantile(free, 0.999))))
+    # One stretch of the corpus in a thousand may pass on to the comparison, or more if notices need it.
+    score = (x @ w + bias).max(1)
+    free, meant = np.quantile(score[len(notices) :], 0.999), score[: len(notices)].min()
+    return LicenceModel(weights, bias, float(min(max(-1.0, free), meant)))
 
 
-def covers(paragraph: list[str], template: list[str]) -> float:
-    """Share of the template's words found in the paragraph in the template's order."""
+def covers(window: list[str], template: list[str]) -> float:
+    """Share of the template's words found in the window in the template's order."""
     best = [0] * (len(template) + 1)
-    for word in paragraph:
+    for word in window:
         for i in range(len(template), 0, -1):
             if word == template[i - 1]:
                 best[i] = max(best[i], best[i - 1] + 1)
@@ -140,19 +169,23 @@ def covers(paragraph: list[str], template: list[str]) -> float:
 def _scan(model: LicenceModel):
     templates = {family: [t.split() for t in ts] for family, ts in TEMPLATES.items()}
 
-    def families(texts: Texts) -> list[list[str]]:
+    def families(texts: Texts) -> list[dict[int, set[str]]]:
+        """Per row the families stated in each paragraph that states any."""
         parts, owner = _paragraphs(texts)
-        out: list[list[str]] = [[] for _ in range(texts.rows)]
-        if not parts.rows:
-            return out
+        out: list[dict[int, set[str]]] = [{} for _ in range(texts.rows)]
         parts = _plain(parts)
-        logits = _logits(parts, model.weights, model.bias)
+        found = words(parts)
+        if not len(found.row):
+            return out
+        begin, end = _windows(found, parts.rows)
+        logits = _logits(found, begin, end, model.weights, model.bias)
         for i in np.flatnonzero(logits.max(1) > model.threshold).tolist():
-            paragraph = parts.data[parts.offsets[i] : parts.offsets[i + 1]].tobytes().decode(errors="replace").split()
+            window = parts.data[found.start[begin[i]] : found.end[end[i] - 1]].tobytes().decode(errors="replace").split()
+            part = int(found.row[begin[i]])
             for k in np.argsort(-logits[i])[:2].tolist():
                 family = FAMILIES[k]
-                if max(covers(paragraph, t) for t in templates[family]) >= LEAST_COVER:
-                    out[owner[i]].append(family)
+                if max(covers(window, t) for t in templates[family]) >= LEAST_COVER:
+                    out[owner[part]].setdefault(part, set()).add(family)
                     break
         return out
 
@@ -163,7 +196,7 @@ def _scan(model: LicenceModel):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(texts.first_row, texts.rows),
-                        pa.array([sorted(set(f)) for f in found], pa.list_(pa.string())),
+                        pa.array([sorted(set().union(*f.values())) for f in found], pa.list_(pa.string())),
                         pa.array([len(f) for f in found], pa.int64()),
                     ],
                     names=["id", "licences", "n_notices"],

@@ -62,6 +62,16 @@ def test_licence_notices_are_found_and_confirmed(spark):
     assert got == {**dict(enumerate(notices.values())), 90: [], 91: [], 92: []}
 
 
+def test_a_notice_amid_prose_is_found(spark):
+    prose = [t for t, _ in _texts(9, 60)]
+    model = licences.train(spark.createDataFrame([(t,) for t in prose], "text string"))
+    stated = [(family, t) for family, templates in licences.TEMPLATES.items() for t in templates]
+    long = [" ".join(prose[i : i + 8]) for i in range(len(stated) + 1)]
+    rows = [(i, f"{long[i]} {template} {long[i + 1]}") for i, (_, template) in enumerate(stated)] + [(90, " ".join(prose))]
+    got = {r.doc_id: r.licences for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert got == {**{i: [family] for i, (family, _) in enumerate(stated)}, 90: []}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     rows = [
