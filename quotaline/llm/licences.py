@@ -4,8 +4,8 @@ Overlapping windows of about the length of a notice run over each paragraph, so
 notice is found alone on its line and amid prose alike. A logistic regression over
 hashed words and word pairs names the licence family of each window or says that it
 is none. It is trained on variations of the templates below against stretches of the
-corpus. A prediction counts only if the window holds most of the words of one of the
-family's templates, in order.
+corpus. A window that it picks is compared with the templates of every family, and
+each family counts of which it holds most of a template's words, in order.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ TEMPLATES = {
     "reserved": ("all rights reserved",),
 }
 FAMILIES = tuple(TEMPLATES)
+#: Words that tell templates of like wording apart; a notice must hold its template's one.
+NAMES = frozenset("apache bsd cc creative gnu mit mozilla".split())
 BITS = 16
 #: Words per window. Windows begin every quarter of their width, so one of them holds a whole notice of up to three quarters.
 WIDTHS = (8, 16, 24)
@@ -154,8 +156,8 @@ def train(corpus: DataFrame, sample: int = 3000, steps: int = 300, seed: int = 3
     return LicenceModel(weights, bias, float(min(max(-1.0, free), meant)))
 
 
-def covers(window: list[str], template: list[str]) -> float:
-    """Share of the template's words found in the window in the template's order."""
+def _in_order(window: list[str], template: list[str]) -> int:
+    """How many of the template's words the window holds in the template's order."""
     best = [0] * (len(template) + 1)
     for word in window:
         for i in range(len(template), 0, -1):
@@ -163,7 +165,16 @@ def covers(window: list[str], template: list[str]) -> float:
                 best[i] = max(best[i], best[i - 1] + 1)
         for i in range(1, len(template) + 1):
             best[i] = max(best[i], best[i - 1])
-    return best[-1] / len(template)
+    return best[-1]
+
+
+def covers(window: list[str], template: list[str]) -> float:
+    """Share of the template's words found in the window in the template's order; 0 if the licence's name is not there."""
+    name = next((i for i, word in enumerate(template) if word in NAMES), None)
+    if name is None:
+        return _in_order(window, template) / len(template)
+    around = lambda at: _in_order(window[:at], template[:name]) + 1 + _in_order(window[at + 1 :], template[name + 1 :])
+    return max((around(at) for at, word in enumerate(window) if word == template[name]), default=0) / len(template)
 
 
 def _scan(model: LicenceModel):
@@ -182,11 +193,9 @@ def _scan(model: LicenceModel):
         for i in np.flatnonzero(logits.max(1) > model.threshold).tolist():
             window = parts.data[found.start[begin[i]] : found.end[end[i] - 1]].tobytes().decode(errors="replace").split()
             part = int(found.row[begin[i]])
-            for k in np.argsort(-logits[i])[:2].tolist():
-                family = FAMILIES[k]
-                if max(covers(window, t) for t in templates[family]) >= LEAST_COVER:
-                    out[owner[part]].setdefault(part, set()).add(family)
-                    break
+            stated = {family for family, ts in templates.items() if max(covers(window, t) for t in ts) >= LEAST_COVER}
+            if stated:
+                out[owner[part]].setdefault(part, set()).update(stated)
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

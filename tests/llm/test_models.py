@@ -72,6 +72,19 @@ def test_a_notice_amid_prose_is_found(spark):
     assert got == {**{i: [family] for i, (family, _) in enumerate(stated)}, 90: []}
 
 
+def test_every_licence_of_a_paragraph_is_reported(spark):
+    prose = [t for t, _ in _texts(9, 60)]
+    model = licences.train(spark.createDataFrame([(t,) for t in prose], "text string"))
+    texts = {
+        "Released under the MIT License or distributed under the Apache License.": ["apache", "mit"],
+        "Released under the BSD License.": ["bsd"],
+        " ".join([*prose[:5], *(t for ts in licences.TEMPLATES.values() for t in (*ts, *prose[5:8]))]): sorted(licences.FAMILIES),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.licences, r.n_notices) for r in licences.licence_notices(docs, model).collect()}
+    assert got == {i: (want, 1) for i, want in enumerate(texts.values())}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     rows = [
