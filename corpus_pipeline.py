@@ -14,7 +14,7 @@ from quotaline.llm import curriculum, language, packing
 from quotaline.llm.near_duplicates import near_duplicates
 from quotaline.llm.pseudonyms import pseudonymised
 from quotaline.llm.queries import PSEUDONYM_KEY, language_model, tokenizer_path
-from quotaline.llm.storage import kept
+from quotaline.llm.storage import kept, with_place
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,8 +41,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every piece of every document of the stream and its place in a training sequence."""
-    return packing.pack(docs, tokenizer_path()).withColumnRenamed("id", "doc_id")
+    """Every piece of every document of the stream and its place in a training sequence; sequences follow the stream."""
+    return packing.pack(with_place(docs, "_place"), tokenizer_path(), place_column="_place").withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

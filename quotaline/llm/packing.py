@@ -5,7 +5,8 @@ that fill a window exactly are enumerated, and non-negative least squares finds
 how often to use each so that together they use up the histogram of rests. The
 repeat counts are rounded down; what they leave over is packed greedily into
 the tightest gap. The histogram and the counts are the only global state: the
-pieces themselves are packed in independent groups of bounded size.
+pieces themselves are packed in independent groups of bounded size. In an ordered
+stream a group is a stretch of it, so that training follows the stream's order.
 """
 
 from __future__ import annotations
@@ -108,7 +109,8 @@ def _pieces(path: str, window: int):
                         rows.append((row, start, len(piece) // 4, crc32(piece), total))
                 row, *rest = (pa.array(column, pa.int64()) for column in zip(*rows, strict=True))
                 names = ["id", "start", "length", "ids_crc32", "doc_tokens"]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), *rest], names=names)
+                places = [column.take(row) for column in batch.columns[2:]]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), *rest, *places], names=names + batch.schema.names[2:])
 
     return run
 
@@ -161,7 +163,13 @@ def _packed(recipes: list[tuple[float, list[tuple[int, int]]]], window: int):
     """Assigns a sequence and offset to each piece of one group."""
 
     def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
+        ordered = "place" in group.column_names
+        if ordered:
+            # Pieces of about one length go by their place, which keeps the copies of a document apart.
+            cells = pa.array(-(-group["length"].to_numpy() // STEP))
+            group = group.append_column("cell", cells).sort_by([("cell", "descending"), ("place", "ascending"), ("start", "ascending")])
+        else:
+            group = group.sort_by([("length", "descending"), ("id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
         length = group["length"].to_numpy()
         share = group["share"][0].as_py()
         sequence, offset = np.full(len(length), -1, np.int64), np.zeros(len(length), np.int64)
@@ -193,6 +201,10 @@ def _packed(recipes: list[tuple[float, list[tuple[int, int]]]], window: int):
             put(piece, place)
             if filled[place] < window:
                 insort(gaps, (window - filled[place], place))
+        if ordered:
+            # Sequences are numbered by the mean place of their pieces.
+            mean = np.bincount(sequence, group["place"].to_numpy()) / np.bincount(sequence)
+            sequence = np.argsort(np.argsort(mean, kind="stable"))[sequence]
         number = (group["shard"].to_numpy() << 32) + sequence
         return group.select(["id", "start", "length", "ids_crc32", "doc_tokens"]).append_column(
             "sequence_id", pa.array(number)
@@ -201,7 +213,9 @@ def _packed(recipes: list[tuple[float, list[tuple[int, int]]]], window: int):
     return run
 
 
-def pack(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, place_column: str | None = None
+) -> DataFrame:
     """Every piece of every document with its place in a sequence of at most ``window`` tokens.
 
     ``tokenizer`` is the path of a tokenizer file whose words never span white
@@ -210,11 +224,14 @@ def pack(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column
     offset)``: ``start`` counts the document's ids before the piece, and
     ``ids_crc32`` is the checksum of its ids as little-endian 32-bit numbers.
     Repeated rows are packed as often as they occur. An empty table gives no piece.
+    ``place_column`` numbers the rows of an ordered stream from 0 on; sequences are then
+    made of neighbouring rows and numbered in the stream's order.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    place = [F.col(place_column).cast("long").alias("place")] if place_column else []
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), *place)
     kind = texts.schema["id"].dataType.simpleString()
     columns = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
-    pieces = kept(texts.mapInArrow(_pieces(tokenizer, window), columns), "pieces")
+    pieces = kept(texts.mapInArrow(_pieces(tokenizer, window), columns + ", place long" * len(place)), "pieces")
     cells = window // STEP
     histogram = np.zeros(cells)
     for row in pieces.groupBy(F.ceil(F.col("length") / STEP).alias("cell")).count().collect():
@@ -227,5 +244,9 @@ def pack(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column
         if counts[i] >= 1
     ]
     shards = max(1, round(histogram.sum() / GROUP))
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("id", "doc_tokens", "start"), F.lit(shards))).withColumn("share", F.lit(1 / shards))
+    shard = F.pmod(F.xxhash64("id", "doc_tokens", "start"), F.lit(shards))
+    if place:
+        rows = (pieces.agg(F.max("place")).first()[0] or 0) + 1
+        shard = F.floor(F.col("place") * shards / rows)
+    dealt = pieces.withColumn("shard", shard).withColumn("share", F.lit(1 / shards))
     return dealt.groupBy("shard").applyInArrow(_packed(recipes, window), f"{columns}, sequence_id long, offset long")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plain_words import words_of
 from quotaline.llm import curriculum, packing
 from quotaline.llm.queries import tokenizer_path
+from quotaline.llm.storage import kept, with_place
 
 
 def test_packing_is_an_exact_round_trip(docs, texts):
@@ -71,3 +72,20 @@ def test_stream_is_in_training_order_and_whole(docs):
     assert stream.columns == docs.columns
     assert stream.count() > 0 and curriculum.curriculum(docs.limit(0)).count() == 0
     assert packing.pack(docs.limit(0), tokenizer_path()).count() == 0
+
+
+def test_sequences_follow_the_stream(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 100)
+    # Three passes over 200 made-up documents of different lengths.
+    rows = [(turn * 200 + i, i, " ".join([f"word{i}"] * (50 + i * 7 % 400))) for turn in range(3) for i in range(200)]
+    ordered = spark.createDataFrame(rows, "at long, doc_id long, text string").repartitionByRange(4, "at").sortWithinPartitions("at")
+    stream = with_place(kept(ordered, "stream"), "place")
+    assert stream.where("place != at").count() == 0 and stream.count() == len(rows)
+    packed = packing.pack(stream.withColumn("doc_id", F.struct("doc_id", "at")), tokenizer_path(), place_column="place").collect()
+    assert {r.id["at"] for r in packed} == set(range(600))
+    sequences = {}
+    for r in packed:
+        sequences.setdefault(r.sequence_id, []).append(r.id)
+    means = [np.mean([i["at"] for i in sequences[number]]) for number in sorted(sequences)]
+    assert len(means) > 20 and means == sorted(means)
+    assert all(len({i["doc_id"] for i in ids}) == len(ids) for ids in sequences.values())
