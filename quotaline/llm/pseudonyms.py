@@ -20,12 +20,19 @@ FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 IPV4 = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
-DATE = r"(?<![\w-])(?:1[89]|2[01])\d\d-\d\d-\d\d(?![\w-])"
+# In a timestamp the date alone is replaced.
+DATE = r"(?<![\w-])(?:1[89]|2[01])\d\d-\d\d-\d\d(?:(?=T\d\d:?\d\d)|(?![\w-]))"
+DAY_FIRST = "|".join(
+    rf"(?<![\w./-])(?:0?[1-9]|[12]\d|3[01]){mark}(?:0?[1-9]|1[0-2]){mark}(?:1[89]|2[01])\d\d(?![\w/-]|\.\d)" for mark in (r"\.", "/", "-")
+)
 # Whole, or in the groups printed on cards, so that a number beside it is not taken for a part of it.
 CARD = r"(?<!\w)(?<!\d-)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|-\d)"
-PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?!\w)"
+PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+# Where a country's numbers have one length, a number that follows is not taken for a part.
+_DIGIT = r"(?:[ ./-]?\(?\d\)?)"
+ABROAD = rf"(?<![\w+])\+(?:(?:3[34](?: ?\(0\))?{_DIGIT}{{9}}|44(?: ?\(0\))?{_DIGIT}{{10}})(?!\w)|[1-9]{_DIGIT}{{7,14}}(?!\w))"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
-PERSONAL = "|".join(f"(?:{p})" for p in (EMAIL, IPV4, DATE, PHONE, SOCIAL, CARD))
+PERSONAL = "|".join(f"(?:{p})" for p in (EMAIL, IPV4, DATE, DAY_FIRST, PHONE, ABROAD, SOCIAL, CARD))
 
 
 def _pad(key: str, turn: Column, half: Column) -> Column:
@@ -112,6 +119,15 @@ def _phone(value: Column, key: str) -> Column:
     return let(spoken, lambda d: _poured(d, value))
 
 
+def _abroad(value: Column, key: str) -> Column:
+    """The first two digits, which begin the country code, and a ``(0)`` stay; the others are permuted."""
+    template = F.replace(value, F.lit("(0)"), F.lit("(o)"))
+    spoken = let(
+        _digits(template), lambda d: F.concat(F.substring(d, F.lit(1), F.lit(2)), permuted_text(F.substring(d, F.lit(3), F.length(d)), f"{key}|phone"))
+    )
+    return F.replace(let(spoken, lambda d: _poured(d, template)), F.lit("(o)"), F.lit("(0)"))
+
+
 def _address(value: Column, key: str) -> Column:
     def joined(parts: Column) -> Column:
         x, y = parts[0].cast("int") * 256 + parts[1].cast("int"), parts[2].cast("int") * 256 + parts[3].cast("int")
@@ -132,14 +148,29 @@ def _date(value: Column, key: str) -> Column:
     return F.when(day.isNotNull(), moved).otherwise(value)
 
 
+def _day_first(value: Column, key: str) -> Column:
+    """A day-first date gets the same day as its ISO form, with its own mark, and leading zeros if it is written in full."""
+
+    def written(iso: Column) -> Column:
+        part = lambda start: F.when(F.length(value) == 10, F.substring(iso, start, 2)).otherwise(F.substring(iso, start, 2).cast("int").cast("string"))
+        mark = F.regexp_substr(value, F.lit("[./-]"))
+        return F.concat(part(9), mark, part(6), mark, F.substring(iso, 1, 4))
+
+    parts = F.split(value, "[./-]")
+    day = F.concat_ws("-", parts[2], F.lpad(parts[1], 2, "0"), F.lpad(parts[0], 2, "0"))
+    return let(day, lambda d: let(_date(d, key), lambda moved: F.when(moved == d, value).otherwise(written(moved))))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found by :data:`PERSONAL`; an invalid number or date stays."""
     name = F.substring_index(value, "@", 1)
     return (
         F.when(value.contains("@"), F.concat(permuted_text(name, f"{key}|mail"), F.substring(value, F.length(name) + 1, F.length(value))))
         .when(value.rlike(f"^{DATE}$"), _date(value, key))
+        .when(value.rlike(f"^(?:{DAY_FIRST})$"), _day_first(value, key))
         .when(value.rlike(f"^{IPV4}$"), _address(value, key))
         .when(value.rlike(f"^{PHONE}$"), _phone(value, key))
+        .when(value.startswith("+"), _abroad(value, key))
         .when(value.rlike(f"^{SOCIAL}$"), permuted_text(value, f"{key}|id"))
         .otherwise(_card(value, key))
     )

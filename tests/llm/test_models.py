@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -95,8 +96,6 @@ def test_pseudonyms_keep_format_and_links(spark):
         (7, "12 4111111111111111 2024 and 7 4111-1111-1111-1111-"),
     ]
     got = {r.doc_id: r for r in pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "made-up key").collect()}
-    import re
-
     spaced, plain = re.findall(r"\d{4} \d{4} \d{4} \d{4}|\d{16}", got[1].text)[:2]
     assert spaced.replace(" ", "") == plain != "4111111111111111" and got[1].text.endswith("not a card: 4111111111111112.")
     digits = [int(c) for c in reversed(plain)]
@@ -109,3 +108,29 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [got[i].text for i in (4, 5, 6)] == [None, "", "nothing to hide, 12345"]
     assert got[7].text == f"12 {plain} 2024 and 7 {'-'.join(plain[i : i + 4] for i in range(0, 16, 4))}-"
     assert [got[i].n_replaced for i in range(1, 8)] == [2, 4, 1, 0, 0, 0, 2]
+
+
+def test_phones_and_dates_of_other_countries_get_pseudonyms(spark):
+    # Made-up personal data, each with the form that its pseudonym keeps.
+    forms = {
+        "+1 (012) 555-0147": r"\+1 \(0\d\d\) \d{3}-\d{4}",
+        "+1 (123) 555-0147": r"\+1 \(1\d\d\) \d{3}-\d{4}",
+        "+33 1 23 45 67 89": r"\+33 \d( \d\d){4}",
+        "+49 (0)30 1234567": r"\+49 \(0\)\d\d \d{7}",
+        "+49 30 1234567": r"\+49 \d\d \d{7}",
+        "+34612345678": r"\+34\d{9}",
+        "1990-05-01T12:00": r"\d{4}-\d\d-\d\dT12:00",
+        "1990-05-01": r"\d{4}-\d\d-\d\d",
+        "01.05.1990": r"\d\d\.\d\d\.\d{4}",
+        "1/5/1990": r"\d\d?/\d\d?/\d{4}",
+    }
+    rows = [(value, f"On {value}, 12 or so.") for value in forms] + [("31.02.1990", "On 31.02.1990, 12 or so.")]
+    got = {r.value: r for r in pseudonymised(spark.createDataFrame(rows, "value string, text string"), "made-up key").collect()}
+    new = {value: r.text.removeprefix("On ").removesuffix(", 12 or so.") for value, r in got.items()}
+    assert new.pop("31.02.1990") == "31.02.1990"
+    for value, form in forms.items():
+        assert re.fullmatch(form, new[value]) and new[value] != value and got[value].n_replaced == 1
+    assert new["+49 (0)30 1234567"].replace("(0)", "") == new["+49 30 1234567"]
+    year, month, day = new["1990-05-01"].split("-")
+    assert new["1990-05-01T12:00"] == f"{year}-{month}-{day}T12:00" and new["01.05.1990"] == f"{day}.{month}.{year}"
+    assert new["1/5/1990"] == f"{int(day)}/{int(month)}/{year}"
