@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaline.llm import curriculum, language, licences, packing, site_quality, toxicity
+from quotaline.llm import benchmark_overlap, curriculum, language, licences, packing, site_quality, toxicity
+from quotaline.llm.filter_audit import filter_interactions
 from quotaline.llm.host_rules import host_verdicts
 from quotaline.llm.near_duplicates import near_duplicates
 from quotaline.llm.pseudonyms import pseudonymised
@@ -111,3 +112,17 @@ def licence_families(spark: SparkSession, root: str) -> DataFrame:
     """The licences that each document states."""
     docs = _table(spark, root, "documents")
     return licences.licence_notices(docs, licences.train(docs.select("text")))
+
+
+def filter_steps(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes from each source at each step of every order."""
+    return filter_interactions(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    found = benchmark_overlap.benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "passages",
+    )

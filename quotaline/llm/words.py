@@ -100,9 +100,9 @@ def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mixed(out)
 
 
-def words(texts: Texts) -> Words:
-    """All words of the slice with hashes of their bytes."""
-    inside = _IN_WORD[texts.data]
+def words(texts: Texts, in_word: np.ndarray = _IN_WORD) -> Words:
+    """All words of the slice with hashes of their bytes; ``in_word`` tells for each byte value whether it belongs to one."""
+    inside = in_word[texts.data]
     border = np.zeros(len(inside) + 1, bool)
     border[texts.offsets] = True
     opens, closes = inside.copy(), inside.copy()
