@@ -11,6 +11,9 @@ from quotaline.functions.text import clean
 # Exact money and quantity type of every amount column.
 MONEY = DecimalType(38, 9)
 
+# For sums and differences of money, which in the full type would lose their last digit.
+AMOUNT = DecimalType(28, 9)
+
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _SCALE = 1_000_000_000
@@ -73,3 +76,17 @@ def ratio(numerator: str, denominator: str) -> Column:
     integer = f"CAST(({r} - {frac}) / {_SCALE} AS DECIMAL(28, 0))"
     sql = f"CASE WHEN {q} <> 0 THEN CAST({integer} + CAST({frac} AS DECIMAL(9, 0)) * 0.000000001BD AS DECIMAL(38, 9)) END"
     return F.expr(sql)
+
+
+def proportion(amount: str, part: str, whole: str) -> Column:
+    """``amount * part / whole`` (decimal columns, the last two above 0) rounded half away from zero to 9 decimals.
+
+    Computed exactly: whole multiples first, then the remainder. ``part`` and ``whole`` must be below 10^10.
+    """
+    unscaled = lambda c: f"CAST(CAST({c} AS DECIMAL(28, 9)) * {_SCALE} AS DECIMAL(38, 0))"
+    a, b, c = f"abs({unscaled(amount)})", unscaled(part), unscaled(whole)
+    over = lambda n, d: f"CAST(({n} - {n} % {d}) / {d} AS DECIMAL(38, 0))"
+    rest = f"CAST(({a} % {c}) * {b} AS DECIMAL(38, 0))"
+    up = f"CASE WHEN ({rest} % {c}) * 2 >= {c} THEN 1 ELSE 0 END"
+    total = f"CAST({over(a, c)} * {b} AS DECIMAL(38, 0)) + {over(rest, c)} + {up}"
+    return F.expr(f"CAST(CAST(sign({amount}) AS DECIMAL(1, 0)) * CAST({total} AS DECIMAL(28, 0)) AS DECIMAL(28, 0))") * F.expr("0.000000001BD")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaline.config import Scope
-from quotaline.functions.values import MONEY, money_sum, ratio
+from quotaline.functions.values import AMOUNT, MONEY, money_sum, ratio
 
 KEYS = ["plan_month", "sub_region", "sales_rep"]
 
@@ -198,3 +198,26 @@ def quota_coverage(measures: DataFrame, scope: Scope = Scope()) -> DataFrame:
     gap = F.when(F.col("quota_rows") == 0, F.lit("no_quota")).when(F.col("actual_rows") == 0, F.lit("no_actuals"))
     return agg.select(*KEYS, gap.alias("gap"), "actual_rows", "quota_rows",
                       "actual_amount_reporting", "quota_amount_reporting").where(F.col("gap").isNotNull())
+
+
+def quota_pacing(performance: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """Where each rep stands after every month of the cycle, and what each month left must bring.
+
+    One row per sub-region and rep found in any month and each month of the cycle.
+    ``needed_per_month`` spreads the quota not yet reached over the months after
+    ``plan_month``; it is negative once the quota is exceeded and NULL in the last month.
+    """
+    months = F.sequence(F.lit(scope.cycle.start), F.lit(scope.cycle.end), F.expr("interval 1 month"))
+    # Every row of the mart counts in all months from its own on.
+    spread = performance.withColumnRenamed("plan_month", "month").withColumn("plan_month", F.explode(months))
+    reached = lambda c: money_sum(F.when(F.col("month") <= F.col("plan_month"), F.col(c)))
+    paced = spread.groupBy("plan_month", "sub_region", "sales_rep").agg(
+        reached("actual_amount_reporting").alias("actual_to_date"), reached("quota_amount_reporting").alias("quota_to_date"),
+        money_sum("quota_amount_reporting").alias("cycle_quota"),
+    )
+    left = F.months_between(F.trunc(F.lit(scope.cycle.end), "month"), "plan_month").cast(AMOUNT)
+    paced = paced.withColumns({"_missing": F.col("cycle_quota").cast(AMOUNT) - F.col("actual_to_date").cast(AMOUNT), "_left": left})
+    return paced.select(
+        *KEYS, "actual_to_date", "quota_to_date", ratio("actual_to_date", "quota_to_date").alias("attainment_to_date"),
+        "cycle_quota", ratio("_missing", "_left").alias("needed_per_month"),
+    )

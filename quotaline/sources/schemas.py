@@ -81,6 +81,9 @@ INPUTS: dict[str, StructType] = {
     ),
 }
 
+# The log of later changes to billing lines: the change, then the line's new values.
+BILLING_CHANGES = StructType([StructField("change_id", L), StructField("change_type", S), *INPUTS["stn_billings"].fields])
+
 # The 20-column customer contract every per-source master conforms to.
 CUSTOMER_MASTER = _schema(
     *_strings(

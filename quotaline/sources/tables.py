@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, ShortType, ByteType, StructField, StructType
 
 from quotaline.operators.conform import ContractError
-from quotaline.sources.schemas import INPUTS
+from quotaline.sources.schemas import BILLING_CHANGES, INPUTS
 
 
 def table_path(root: str, name: str) -> str:
@@ -64,6 +64,11 @@ def read_source(spark: SparkSession, name: str, root: str, layout: str | None =
     return conform_input(spark.read.parquet(table_path(root, name)), INPUTS[layout], name)
 
 
+def read_changes(spark: SparkSession, root: str, name: str = "stn_billings_changes") -> DataFrame:
+    """The log of later changes to billing lines."""
+    return conform_input(spark.read.parquet(table_path(root, name)), BILLING_CHANGES, name)
+
+
 #: Stand in for a column that a part file lacks; no real value equals them.
 ABSENT = {
     "string": "'(this file has no such column)'",

@@ -18,9 +18,11 @@ from quotaline.sources.schemas import INPUTS
 CONTRACT_SCHEMA = INPUTS["erp_b_rep_contracts"]
 
 
-def contract_stream(spark: SparkSession, landing: str, fmt: str = "parquet") -> DataFrame:
+def contract_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Delta files under ``landing`` (one folder level deep) as a stream of contract rows."""
     reader = spark.readStream.schema(CONTRACT_SCHEMA).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(f"{landing.rstrip('/')}/*")

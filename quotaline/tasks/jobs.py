@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotaline.config import DEFAULT_PLAN, Plan
-from quotaline.plans import refresh
+from quotaline.plans import allocation, masters, refresh, summaries
+from quotaline.plans.backfill import apply_changes
 from quotaline.plans.quota import accepted_quota, rejected_quota
 from quotaline.sources.publish import publish, workspace
-from quotaline.sources.tables import Inputs
+from quotaline.sources.tables import Inputs, read_changes
 from quotaline.tasks import models
 
 
@@ -73,3 +74,15 @@ def rep_allocation(spark: SparkSession, root: str) -> DataFrame:
 def rep_performance(spark: SparkSession, root: str) -> DataFrame:
     """Publish the performance mart for the dashboard."""
     return _published(models.rep_performance(spark, root), "rep_performance")
+
+
+def billings_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the billing lines with all late, corrected and withdrawn ones applied."""
+    return _published(apply_changes(Inputs(spark, root).stn_billings, read_changes(spark, root)), "stn_billings")
+
+
+def period_summaries(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """Store monthly billing summaries per rep and derive quarters and the cycle from them alone."""
+    i = Inputs(spark, root)
+    actuals = allocation.actual_rows(i.stn_billings, masters.build_customer_master(i, plan), plan.scope)
+    return summaries.period_summaries(_published(summaries.monthly_summaries(actuals), "monthly_summaries"), plan.scope)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotaline.config import DEFAULT_PLAN, Plan
 from quotaline.plans import allocation as A
 from quotaline.plans import marts as M
-from quotaline.plans import masters, territory
+from quotaline.plans import bridge, masters, targets, territory
 from quotaline.plans.quota import sales_quota as type_quota
 from quotaline.plans.quota import validate_quota
 from quotaline.sources.tables import Inputs
@@ -146,3 +146,21 @@ def customer_rep_moves(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN
     i = _reported(spark, root, plan)
     previous, latest = territory.latest_load_dates(i.erp_b_rep_contracts)
     return territory.customer_rep_moves(i, previous, latest, plan)
+
+
+def quota_pacing(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """How each rep stands for the cycle to date and what every month left must bring."""
+    return M.quota_pacing(rep_performance(spark, root, plan), plan.scope)
+
+
+def actuals_bridge(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """Each rep's change in actuals since the month before, by volume, product mix, price and range."""
+    i = Inputs(spark, root)
+    return bridge.actuals_bridge(bridge.product_cells(i.stn_billings, masters.build_customer_master(i, plan), plan.scope), plan.scope)
+
+
+def customer_targets(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """Each rep's monthly quota split over the rep's customers by last year's billings."""
+    i = Inputs(spark, root)
+    billed = targets.billed_in_year_before(i.stn_billings, plan.scope)
+    return targets.customer_targets(rep_performance(spark, root, plan), masters.build_customer_master(i, plan), billed)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotaline.config import DEFAULT_PLAN, Plan
-from quotaline.plans import masters, reviews
+from quotaline.plans import backfill, identity, labels, masters, reviews, settlement
 from quotaline.plans.quota import sales_quota
-from quotaline.sources.tables import Inputs, read_source
+from quotaline.sources.tables import Inputs, read_changes, read_source
 from quotaline.tasks import models
 
 
@@ -42,3 +42,24 @@ def quota_restatement_diff(spark: SparkSession, root: str) -> DataFrame:
 def rep_leaderboard(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     """The reps of each month and sub-region, best attainment first."""
     return reviews.rep_leaderboard(models.rep_performance(spark, root, plan))
+
+
+def customer_identity(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """The customer numbers of the three ERPs, grouped by real customer."""
+    return identity.customer_identity(Inputs(spark, root), plan.erp_a)
+
+
+def rep_label_repair(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """Misspelt rep names in the quota export and the contract log, with the rep meant."""
+    i = Inputs(spark, root)
+    return labels.rep_label_repair(i.sales_quota_excel_loaded, i.erp_b_rep_contracts, plan)
+
+
+def credit_note_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Which earlier sales each credit offsets, and what is left uncovered."""
+    return settlement.credit_settlements(Inputs(spark, root).stn_billings)
+
+
+def restatement_scope(spark: SparkSession, root: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """The months of the performance mart that the log of later billing changes alters."""
+    return backfill.restatement_scope(Inputs(spark, root), read_changes(spark, root), plan)

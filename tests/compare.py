@@ -28,7 +28,7 @@ def rows_of_spark(df) -> Counter:
 
 def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in (*INPUTS, "sales_quota_excel_restated"):
+    for name in (*INPUTS, "sales_quota_excel_restated", "stn_billings_changes"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 
