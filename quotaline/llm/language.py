@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,26 +46,53 @@ def ngram_buckets(data: np.ndarray, size: int) -> np.ndarray:
     return total >> np.uint32(32 - 14)
 
 
-def _snippets(text: str, draws: np.random.Generator, count: int) -> list[bytes]:
-    """The text and a few random stretches of it, as short inputs occur too."""
-    whole = text.encode()
-    out = [whole[:2000]]
-    for _ in range(count):
-        size = int(np.exp(draws.uniform(np.log(12), np.log(400))))
-        start = int(draws.integers(0, max(1, len(whole) - size)))
-        out.append(whole[start : start + size])
-    return out
-
-
-def _counts(snippets: list[bytes]) -> np.ndarray:
-    """Share of each n-gram bucket in each snippet."""
-    out = np.zeros((len(snippets), BUCKETS), np.float32)
-    for i, snippet in enumerate(snippets):
-        data = lowered(Texts(0, np.frombuffer(snippet, np.uint8), np.zeros(1))).data
-        found = np.concatenate([ngram_buckets(data, size) for size in NGRAM_BYTES])
-        if len(found):
-            out[i] = np.bincount(found, minlength=BUCKETS) / len(found)
-    return out
+def _examples(stretches: int):
+    """Shares of n-gram buckets in each whole text and in a few random stretches of it, as short inputs occur too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for texts in slices(batch["text"]):
+                texts = lowered(texts)
+                for row, key in enumerate(batch["key"][texts.first_row : texts.first_row + texts.rows].to_pylist()):
+                    data = texts.data[texts.offsets[row] : texts.offsets[row + 1]]
+                    draws = np.random.default_rng(abs(key))
+                    parts = [data]
+                    for _ in range(stretches):
+                        size = int(np.exp(draws.uniform(np.log(12), np.log(400))))
+                        start = int(draws.integers(0, max(1, len(data) - size)))
+                        parts.append(data[start : start + size])
+                    for part, piece in enumerate(parts):
+                        found = np.concatenate([ngram_buckets(piece, size) for size in NGRAM_BYTES])
+                        bucket, count = np.unique(found, return_counts=True)
+                        shares = (count / max(1, len(found))).astype(np.float32)
+                        rows.append((texts.first_row + row, part, bucket.astype(np.int16), shares))
+            if rows:
+                at, part, buckets, shares = zip(*rows, strict=True)
+                names = ["key", "part", "label", "buckets", "shares"]
+                own = [batch[name].take(pa.array(at)) for name in ("key", "label")]
+                yield pa.RecordBatch.from_arrays(
+                    [own[0], pa.array(part, pa.int32()), own[1], pa.array(buckets, pa.list_(pa.int16())), pa.array(shares, pa.list_(pa.float32()))], names
+                )
+
+    return run
+
+
+class _Counted:
+    """Examples as flat arrays: where each begins, its buckets and their shares."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        rows = rows.sort_by([("key", "ascending"), ("label", "ascending"), ("part", "ascending")]).combine_chunks()
+        self.labels = rows["label"].to_pylist()
+        self.ends = np.concatenate([[0], np.cumsum(pc.list_value_length(rows["buckets"]).to_numpy())]).astype(np.int64)
+        self.buckets, self.shares = (pc.list_flatten(rows[name]).to_numpy() for name in ("buckets", "shares"))
+
+    def matrix(self, examples: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(examples), BUCKETS), np.float32)
+        for i, example in enumerate(examples):
+            span = slice(self.ends[example], self.ends[example + 1])
+            out[i, self.buckets[span]] = self.shares[span]
+        return out
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -72,45 +100,52 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return high / high.sum(1, keepdims=True)
 
 
-def train(labelled: DataFrame, per_language: int = 1500, dimensions: int = 16, epochs: int = 3, seed: int = 5) -> LanguageModel:
+def train(
+    labelled: DataFrame, per_language: int = 1500, dimensions: int = 16, epochs: int = 3, seed: int = 5, most_texts: int = 12_000
+) -> LanguageModel:
     """A model of the values of ``labelled(text, label)``; rows with a NULL are left out.
 
-    ``per_language`` bounds the expected number of different texts per language
-    that reach the driver; which ones is decided by a hash of the text, so reruns
-    agree. A table without labelled texts gives a model that knows no language.
+    ``per_language`` bounds the expected number of different texts learnt from per
+    language, and ``most_texts`` that of all languages together; which ones is decided by
+    a hash of the text, so reruns agree. They are counted whole where they lie: only the
+    counts, at most one per n-gram bucket, reach the driver. A table without labelled
+    texts gives a model that knows no language.
     """
-    labelled = labelled.where("text is not null and label is not null")
+    labelled = labelled.where("text is not null and label is not null").select("text", "label")
     totals = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     names = tuple(sorted(totals))
     if not names:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0)
-    rates = F.create_map(*[F.lit(x) for name in names for x in (name, min(1.0, per_language / totals[name]))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rates[F.col("label")] * (1 << 20)
-    rows = sorted((r["text"], r["label"]) for r in labelled.where(drawn).dropDuplicates().collect())
+    wanted = min(per_language, most_texts / len(names))
+    rates = F.create_map(*[F.lit(x) for name in names for x in (name, min(1.0, wanted / totals[name]))])
+    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rates[F.col("label")] * (1 << 20)).dropDuplicates()
+    counts = drawn.select("text", "label", F.xxhash64("text").alias("key")).mapInArrow(
+        _examples(2), "key long, part int, label string, buckets array<smallint>, shares array<float>"
+    )
+    counted = _Counted(counts.toArrow())
     draws = np.random.default_rng(seed)
-    draws.shuffle(rows)
-    place = {name: i for i, name in enumerate(names)}
-    held = max(1, len(rows) // 5)
+    truth = np.searchsorted(names, counted.labels)
+    texts = draws.permutation(len(truth) // 3)
+    held = max(1, len(texts) // 5)
+    parts = lambda chosen: (chosen[:, None] * 3 + np.arange(3)).ravel()
+    examples, unseen = parts(texts[held:] if len(texts) > held else texts), parts(texts[:held])
     embedding = draws.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
     weights, bias = np.zeros((dimensions, len(names)), np.float32), np.zeros(len(names), np.float32)
-    examples = [(s, place[label]) for text, label in rows[held:] or rows for s in _snippets(text, draws, 2)]
     for epoch in range(epochs):
-        order = draws.permutation(len(examples))
+        order = draws.permutation(examples)
         for batch in np.array_split(order, max(1, len(order) // 64)):
-            inputs = _counts([examples[i][0] for i in batch])
+            inputs = counted.matrix(batch)
             hidden = inputs @ embedding
             error = _softmax(hidden @ weights + bias)
-            error[np.arange(len(batch)), [examples[i][1] for i in batch]] -= 1
+            error[np.arange(len(batch)), truth[batch]] -= 1
             step = 2.0 / (1 + epoch) / len(batch)
             back = error @ weights.T
             weights -= step * hidden.T @ error * 10
             bias -= step * error.sum(0) * 0.1
             embedding -= step * BUCKETS / 64 * (inputs.T @ back)
     table = embedding @ weights
-    unseen = [(s, place[label]) for text, label in rows[:held] for s in _snippets(text, draws, 2)]
-    logits = np.concatenate([_counts([s for s, _ in unseen[i : i + 64]]) @ table + bias for i in range(0, len(unseen), 64)])
-    truth = np.array([label for _, label in unseen])
-    loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-9).mean()
+    logits = np.concatenate([counted.matrix(unseen[i : i + 64]) @ table + bias for i in range(0, len(unseen), 64)])
+    loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(unseen)), truth[unseen]] + 1e-9).mean()
     return LanguageModel(names, table, bias, float(min(np.geomspace(0.05, 5, 40), key=loss)))
 
 
