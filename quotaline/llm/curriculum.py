@@ -43,10 +43,10 @@ def source_targets(sizes: DataFrame, schedules: Sequence[tuple[float, float]] =
     before, onward = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     whole = Window.partitionBy()
     left = F.sum("source_size").over(whole) - F.coalesce(F.sum(limit).over(before), F.lit(0))
-    rate = ranked.withColumn("rate", left / F.sum("weight").over(onward))
+    rate = ranked.withColumns({"rate": left / F.sum("weight").over(onward), "turn": F.row_number().over(order)})
     full = F.col("rate") * F.col("weight") > limit
     # The rate falls to no source after the first below its limit.
-    rate = rate.withColumn("shared", F.min(F.when(~full, F.struct(limit / F.col("weight"), "source", "rate"))).over(whole)["rate"])
+    rate = rate.withColumn("shared", F.min(F.when(~full, F.struct("turn", "rate"))).over(whole)["rate"])
     return rate.withColumn("target", F.when(full, limit.cast("double")).otherwise(F.col("shared") * F.col("weight"))).select(
         "source", "docs", "source_size", "early", "late", "target"
     )
@@ -108,7 +108,8 @@ def curriculum(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     Needs the columns ``doc_id`` and ``source``. An empty table gives an empty stream.
     """
-    sized = docs.withColumn("size", word_count(F.col(text_column)))
+    # The document's own columns travel as one value, apart from those that mixing adds.
+    sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", word_count(F.col(text_column)).alias("size"))
     mixed = mix(sized, source_sizes(sized.select("source", "size")))
-    stream = mixed.select(*docs.columns, F.explode("positions").alias("_position"))
-    return stream.repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id").select(*docs.columns)
+    stream = mixed.select("doc", "doc_id", F.explode("positions").alias("position"))
+    return stream.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id").select("doc.*")
