@@ -18,7 +18,8 @@ ROUNDS = 8
 #: Dates from 1800-01-01 to 2199-12-31 are 146097 days: 189 times 773.
 FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
+# A host name has at most 127 labels; the pattern's repeats are bounded, as Java's matcher recurses for each.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,126}"
 IPV4 = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 # In a timestamp the date alone is replaced.
 DATE = r"(?<![\w-])(?:1[89]|2[01])\d\d-\d\d-\d\d(?:(?=T\d\d:?\d\d)|(?![\w-]))"
