@@ -24,6 +24,8 @@ BITS = 20
 MOST_WORDS, LEAST_EXAMPLES = 512, 5
 #: How much more often toxic examples must hold a word than the mixture does.
 LEAST_LIFT = 3.0
+#: Class prior at most: where every marked text is toxic, some unmarked ones may still be clean.
+MOST_TOXIC = 0.99
 #: Pull of the weights towards zero.
 RIDGE = 3e-6
 
@@ -89,6 +91,7 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, positives: int
     examples = _sample(toxic.where("text is not null"), positives)
     mixture = _sample(unlabelled.where("text is not null"), others)
     weights = np.zeros(1 << BITS, np.float32)
+    prior = min(prior, MOST_TOXIC)
     if not examples or not mixture or not prior:
         return ToxicityModel(weights, -50.0)
     held, seen = _frequencies(examples), _frequencies(mixture)
