@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotaline.llm.storage import kept
+from quotaline.sources.publish import kept
 from quotaline.llm.words import Texts, Words, byte_hashes, lowered, slices, words
 
 WINDOW = 4096
@@ -71,6 +71,7 @@ def _encoded(path: str, texts: Texts) -> list[bytes]:
     if path not in _encoders:
         _encoders[path] = (Tokenizer.from_file(path), {})
     tokenizer, known = _encoders[path]
+    original = texts.data
     texts = lowered(texts)
     found = _without_marks(texts.data, words(texts))
     keys, first, back = np.unique(found.key, return_index=True, return_inverse=True)
@@ -92,6 +93,15 @@ def _encoded(path: str, texts: Texts) -> list[bytes]:
         known[names[i]] = pack_numbers(f"<{len(ids)}I", *ids)
     encoded = [known[key] for key in names]
     parts = [encoded[i] for i in back.tolist()]
+    # Special tokens count only as they are spelled, so words with their text are encoded from the original.
+    for token in tokenizer.get_added_tokens_decoder().values():
+        name = token.content.encode().lower()
+        at = body.find(name)
+        while at >= 0:
+            i = int(np.searchsorted(found.start, at, "right")) - 1
+            ids = tokenizer.encode(original[found.start[i] : found.end[i]].tobytes().decode(), add_special_tokens=False).ids
+            parts[i] = pack_numbers(f"<{len(ids)}I", *ids)
+            at = body.find(name, at + 1)
     border = np.searchsorted(found.row, np.arange(texts.rows + 1)).tolist()
     final = pack_numbers("<I", END_OF_TEXT)
     return [b"".join(parts[a:b]) + final for a, b in pairwise(border)]
