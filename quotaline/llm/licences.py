@@ -4,8 +4,8 @@ Overlapping windows of about the length of a notice run over each paragraph, so
 notice is found alone on its line and amid prose alike. A logistic regression over
 hashed words and word pairs names the licence family of each window or says that it
 is none. It is trained on variations of the templates below against stretches of the
-corpus. A window that it picks is compared with the templates of every family, and
-each family counts of which it holds most of a template's words, in order.
+corpus. A window is compared with the templates of each family that the classifier finds
+likely, and the family counts if the window holds most of a template's words, in order.
 """
 
 from __future__ import annotations
@@ -169,12 +169,17 @@ def _in_order(window: list[str], template: list[str]) -> int:
 
 
 def covers(window: list[str], template: list[str]) -> float:
-    """Share of the template's words found in the window in the template's order; 0 if the licence's name is not there."""
+    """Share of the template's words found in the window in the template's order.
+
+    0 unless the licence's name is there and followed by the template's next word:
+    what the MIT Press releases is not under the MIT License.
+    """
     name = next((i for i, word in enumerate(template) if word in NAMES), None)
     if name is None:
         return _in_order(window, template) / len(template)
     around = lambda at: _in_order(window[:at], template[:name]) + 1 + _in_order(window[at + 1 :], template[name + 1 :])
-    return max((around(at) for at, word in enumerate(window) if word == template[name]), default=0) / len(template)
+    named = template[name : name + 2]
+    return max((around(at) for at in range(len(window)) if window[at : at + 2] == named), default=0) / len(template)
 
 
 def _scan(model: LicenceModel):
@@ -193,7 +198,8 @@ def _scan(model: LicenceModel):
         for i in np.flatnonzero(logits.max(1) > model.threshold).tolist():
             window = parts.data[found.start[begin[i]] : found.end[end[i] - 1]].tobytes().decode(errors="replace").split()
             part = int(found.row[begin[i]])
-            stated = {family for family, ts in templates.items() if max(covers(window, t) for t in ts) >= LEAST_COVER}
+            likely = [family for family, logit in zip(templates, logits[i], strict=True) if logit > model.threshold]
+            stated = {family for family in likely if max(covers(window, t) for t in templates[family]) >= LEAST_COVER}
             if stated:
                 out[owner[part]].setdefault(part, set()).update(stated)
         return out
