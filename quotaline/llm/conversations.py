@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quotaline.llm.storage import kept, with_place
+from quotaline.llm.storage import with_place
+from quotaline.sources.publish import kept
 
 #: Turns parsed together in one task.
 BLOCK = 4096

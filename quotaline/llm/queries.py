@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,9 @@ from quotaline.llm.filter_audit import filter_interactions
 from quotaline.llm.host_rules import host_verdicts
 from quotaline.llm.near_duplicates import near_duplicates
 from quotaline.llm.pseudonyms import pseudonymised
-from quotaline.llm.sketches import edited_fingerprints
-from quotaline.llm.storage import kept
+from quotaline.sources.publish import kept
 from quotaline.llm.text import word_count
 
-#: Decides the pseudonyms. Set it in the environment to keep them secret.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "corpus")
-
 #: Documents marked as toxic that the classifier learns from, at most (expected number).
 TOXIC_EXAMPLES = 6000
 
@@ -27,6 +24,13 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def pseudonym_key() -> str:
+    """The secret that decides the pseudonyms, from the environment."""
+    if "PSEUDONYM_KEY" not in os.environ:
+        warnings.warn("PSEUDONYM_KEY is not set: anyone can undo pseudonyms made with the default key", stacklevel=2)
+    return os.environ.get("PSEUDONYM_KEY", "corpus")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's near-duplicate group at 85% shared five-word shingles; one document of each is kept."""
     found = near_duplicates(_table(spark, root, "documents"), percent=85)
@@ -73,7 +77,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def pseudonymised_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every document with e-mail addresses, numbers and dates of persons replaced by linked pseudonyms."""
-    return pseudonymised(_table(spark, root, "documents").select("doc_id", "text"), PSEUDONYM_KEY)
+    return pseudonymised(_table(spark, root, "documents").select("doc_id", "text"), pseudonym_key())
 
 
 def host_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -81,11 +85,6 @@ def host_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return host_verdicts(_table(spark, root, "documents"))
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document and of a half-overwritten version, with their likeness."""
-    return edited_fingerprints(_table(spark, root, "documents"))
-
-
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """The chance that each document is toxic, learnt from the marked ones of four fifths of the documents."""
     docs = _table(spark, root, "documents").select("doc_id", "text")

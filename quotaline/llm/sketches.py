@@ -7,15 +7,18 @@ one's hashes found in the other estimates how much of the document is contained.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotaline.llm.storage import kept
 from quotaline.llm.text import let, word_array
 
 WIDTH = 5
 #: One in so many shingle hashes is kept.
-SCALE = 8
+SCALE = 4
+
+
+def _threshold(scale: int) -> int:
+    return (1 << 63) // scale * 2 - (1 << 63)
 
 
 def sketch(text: Column, scale: int = SCALE) -> Column:
@@ -25,7 +28,7 @@ def sketch(text: Column, scale: int = SCALE) -> Column:
     whose hashes all lie above the threshold keeps its smallest, so that only a text
     without words (or NULL) has an empty fingerprint.
     """
-    highest = (1 << 63) // scale * 2 - (1 << 63)
+    highest = _threshold(scale)
 
     def hashed(w: Column) -> Column:
         starts = F.slice(w, F.lit(1), F.greatest(F.size(w) - (WIDTH - 1), F.least(F.size(w), F.lit(1))))
@@ -45,9 +48,16 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(common / (F.size(a) + F.size(b) - common)).cast("double")
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first document's shingles that the second holds; 0 for a document without words."""
-    return F.when(F.size(a) == 0, 0.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a)).cast("double")
+def containment(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """Estimated share of the first document's shingles that the second holds; 0 for a document without words.
+
+    NULL if the first is so short that all its hashes lie above the threshold, where
+    longer documents keep none: then nothing is known. This hits a text of n shingles
+    with a chance of (1 - 1/scale)^n. A text that stands whole in another gives 1.
+    """
+    share = F.size(F.array_intersect(a, b)) / F.size(a)
+    unknown = (F.size(a) == 1) & (F.try_element_at(a, F.lit(1)) >= _threshold(scale)) & (share == 0)
+    return F.when(F.size(a) == 0, 0.0).when(~unknown, share).cast("double")
 
 
 def written(hashes: Column) -> Column:
@@ -55,52 +65,6 @@ def written(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), " ")
 
 
-def successors(ids: DataFrame) -> DataFrame:
-    """``(id, next_id)`` of distinct integer ids: the next greater one, and the smallest for the greatest.
-
-    Ids are written out in ranges first. Each range is ordered by itself, and only
-    the first id of every range takes part in joining the ranges up.
-    """
-    ranged = kept(ids.select("id").repartitionByRange("id").withColumn("range", F.spark_partition_id()), "ranges")
-    firsts = ranged.groupBy("range").agg(F.min("id").alias("first"))
-    around = Window.orderBy("range")
-    after = F.coalesce(F.lead("first").over(around), F.min("first").over(Window.partitionBy()))
-    inside = Window.partitionBy("range").orderBy("id")
-    joined = ranged.join(firsts.select("range", after.alias("after")), "range")
-    return joined.select("id", F.coalesce(F.lead("id").over(inside), "after").alias("next_id"))
-
-
-def edited_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Fingerprints of every text and of the text with its second half overwritten by its successor.
-
-    The last half of a text's characters is replaced by as many from the start of the
-    text with the next greater id, or all of it if that is shorter; the greatest id is
-    followed by the smallest. Shows how fingerprints follow an edit. Columns: id,
-    ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited``, ``near_next`` and ``held_by_edited``, the share of the text that the
-    edited one still contains. NULL counts as empty. Of texts that share an id, each is
-    followed by the same one, and the smallest of them follows others. Ids are not NULL.
-    """
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    ids = kept(texts.groupBy("id").agg(F.max(F.length("text")).alias("n")), "lengths")
-    order = successors(ids).join(ids, "id")
-    wanted = order.select(F.col("next_id").alias("id"), F.col("id").alias("for_id"), F.floor(F.col("n") / 2).cast("int").alias("n"))
-    head = F.struct(F.substring("text", F.lit(1), F.col("n")).alias("head"), sketch(F.col("text")).alias("next"))
-    heads = texts.join(wanted, "id").groupBy(F.col("for_id").alias("id")).agg(F.min(head).alias("other"))
-    size = F.length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("other.head", F.lit(1), half))
-    paired = texts.join(heads, "id").select("id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"), "other.next")
-
-    def compared(s: Column) -> Column:
-        return F.struct(
-            written(s["own"]).alias("fingerprint"),
-            written(s["edited"]).alias("edited_fingerprint"),
-            likeness(s["own"], s["edited"]).alias("near_edited"),
-            likeness(s["own"], s["next"]).alias("near_next"),
-            containment(s["own"], s["edited"]).alias("held_by_edited"),
-        )
-
-    sketches = F.struct(sketch(F.col("text")).alias("own"), sketch(F.col("edited")).alias("edited"), F.col("next"))
-    found = paired.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), let(sketches, compared).alias("found"))
-    return found.select(F.col("id").alias(id_column), "n_chars", "edited_sha256", "found.*")
+def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(doc_id, sketch)`` for every row of ``docs``; other columns are left out."""
+    return docs.select(id_column, sketch(F.col(text_column)).alias("sketch"))

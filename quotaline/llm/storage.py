@@ -1,25 +1,10 @@
-"""Intermediate results kept on storage that all executors share."""
+"""The order of rows in stored intermediate results."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotaline.sources.publish import workspace
-
-
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a Parquet table of its own under the session's shared folder, and read back.
-
-    Cuts the lineage: what follows reads files, so a lost executor costs no
-    recomputation and a result used twice is computed once.
-    """
-    path = f"{workspace(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def with_place(table: DataFrame, name: str) -> DataFrame:
     """``table``, as read from Parquet files, plus each row's place from 0 on in the order it was written."""

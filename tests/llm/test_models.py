@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotaline.llm import language, licences, site_quality, toxicity
 from quotaline.llm.pseudonyms import pseudonymised
+from quotaline.llm.shrinkage import beta_prior, shrunk
 
 KINDS = {"aa": "tha wen shor ling mer", "bb": "ouq vez eaux rill zon", "cc": "çök üst ßen ärg pfu"}
 
@@ -29,6 +30,15 @@ def test_languages_of_unseen_texts(spark):
     assert language.with_language(spark.createDataFrame(odd, "text string, want string"), untrained).where("identified.rejected").count() == 3
 
 
+def test_languages_are_learnt_from_whole_texts(spark):
+    """Texts that all open alike for 4000 bytes tell their language only later."""
+    opening = _texts(3, 1)[0][0][:200].ljust(200) * 20
+    longer = lambda rows: [(opening + (text + " ") * 40, kind) for text, kind in rows if kind != "aa"]
+    model = language.train(spark.createDataFrame(longer(_texts(4, 60)), "text string, label string"), epochs=4)
+    got = language.with_language(spark.createDataFrame(longer(_texts(5, 20)), "text string, want string"), model).collect()
+    assert all(r.identified.language == r.want for r in got)
+
+
 def test_toxic_texts_are_told_without_clean_examples(spark):
     insults = random.Random(3)
     spoilt = lambda text: text + " " + insults.choice(["grobbel", "snarfid"]) + "! " + text[:9]
@@ -40,6 +50,26 @@ def test_toxic_texts_are_told_without_clean_examples(spark):
     assert all((r.p >= 0.5) == (r.want == 1) for r in got)
 
 
+def test_one_class_and_no_texts(spark):
+    docs = spark.createDataFrame([(t,) for t, _ in _texts(5, 20)], "text string")
+    for toxic, mixture, prior in ((docs, docs, 1.0), (docs.limit(0), docs, 0.0), (docs, docs.limit(0), 0.5), (docs.limit(0), docs.limit(0), 0.0)):
+        chance = toxicity.toxicity(toxicity.train(toxic, mixture, prior), F.col("text"))
+        assert all(0 <= r.p <= 1 for r in docs.select(chance.alias("p")).collect())
+    assert pseudonymised(docs.limit(0), "made-up key").count() == 0
+    assert licences.licence_notices(docs.limit(0).withColumn("doc_id", F.lit(1)), licences.train(docs.limit(0))).count() == 0
+
+
+def test_site_rates_are_shrunk_to_the_common_one(spark):
+    """Three sites with 8, 2 and 1 of 10, 10 and 2 documents bad, worked out by hand."""
+    groups = spark.createDataFrame([("a", 10, 8), ("b", 10, 2), ("c", 2, 1)], "site string, n long, hits long")
+    prior = groups.select(beta_prior(groups).alias("p")).first().p
+    # Rate 11/22. Squared rates by documents: 6.4 + 0.4 + 0.5 = 7.3; less 22/4 and two times 1/4 of noise: 1.3.
+    # Over 22 - 204/22 documents the true rates vary by 0.10214, so the prior counts for 0.25 / 0.10214 - 1 documents.
+    assert abs(prior.rate - 0.5) < 1e-12 and abs(prior.strength - (0.25 / (1.3 / (22 - 204 / 22)) - 1)) < 1e-9
+    rates = groups.select("site", shrunk(F.col("hits"), F.col("n"), F.lit(0.5), F.lit(10.0)).alias("r")).collect()
+    assert {r.site: round(r.r, 6) for r in rates} == {"a": 0.65, "b": 0.35, "c": 0.5}
+
+
 def test_quality_combines_text_and_site(spark):
     rows = [(i, text if i % 4 else " ".join([text.split()[0]] * 60), "siteA", kind) for i, (text, kind) in enumerate(_texts(8, 80))]
     docs = spark.createDataFrame(rows + [(9999, None, None, None)], "doc_id long, text string, source string, lang string")
@@ -57,6 +87,7 @@ def test_licence_notices_are_found_and_confirmed(spark):
         "This work is licensed under the GNU General Public License, version 3.": ["gpl"],
         "All rights reserved.\nReleased under the MIT License.": ["mit", "reserved"],
         "general license of the public": [],
+        "Released by the MIT Press under license from the author.": [],
     }
     rows = [(i, f"{prose[i]}\n{notice}\n{prose[i + 1]}") for i, notice in enumerate(notices)] + [(90, None), (91, ""), (92, prose[5])]
     got = {r.doc_id: r.licences for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
@@ -134,3 +165,10 @@ def test_phones_and_dates_of_other_countries_get_pseudonyms(spark):
     year, month, day = new["1990-05-01"].split("-")
     assert new["1990-05-01T12:00"] == f"{year}-{month}-{day}T12:00" and new["01.05.1990"] == f"{day}.{month}.{year}"
     assert new["1/5/1990"] == f"{int(day)}/{int(month)}/{year}"
+
+
+def test_a_very_long_host_name_is_no_trouble(spark):
+    # A made-up address whose host has 100,000 labels.
+    text = "Write to jo.doe7@" + "a." * 100_000 + "com today"
+    got = pseudonymised(spark.createDataFrame([(text,)], "text string"), "made-up key").first()
+    assert got.n_replaced == 1 and len(got.text) == len(text) and "jo.doe7" not in got.text and got.text.endswith("a.com today")

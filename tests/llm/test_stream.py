@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 from zlib import crc32
 
 import numpy as np
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from plain_words import words_of
 from quotaline.llm import curriculum, packing
 from quotaline.llm.queries import tokenizer_path
-from quotaline.llm.storage import kept, with_place
+from quotaline.llm.storage import with_place
+from quotaline.sources.publish import kept
 
 
 def test_packing_is_an_exact_round_trip(docs, texts):
@@ -37,6 +39,16 @@ def test_packing_is_an_exact_round_trip(docs, texts):
     assert len(sequences) <= used / packing.WINDOW + 2
 
 
+def test_special_tokens_count_only_as_spelled(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", "x<|EndOfText|>. <|endoftext|><|ENDOFTEXT|>, <|startoftext|>é", "<|STARTOFTEXT|> <|endoftext|"]
+    got = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), tokenizer_path()).collect()
+    want = {i: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for i, text in enumerate(texts)}
+    assert {r.id: (r.length, r.ids_crc32) for r in got} == {i: (len(ids), crc32(ids.tobytes())) for i, ids in want.items()}
+
+
 def test_least_squares_stays_non_negative_and_fits():
     a = np.array([[1.0, 1, 0], [0, 1, 1], [1, 0, 1], [0, 0, 1]])
     x = np.array([2.0, 0, 3])
@@ -67,6 +79,39 @@ def test_small_sources_stop_at_three_passes(spark):
     assert got == {"a": 30, "b": 300, "c": 780, None: 0}
 
 
+def test_targets_equal_sharing_in_turns(spark):
+    """Random sizes with many ties, against the rule as written: stop at three times the size, share the excess again."""
+    draws = random.Random(1)
+    for _ in range(12):
+        names = [f"s{i}" for i in range(draws.randint(1, 7))] + [None]
+        sizes = {name: draws.choice([0, 100, 100, 100, 250, 6000]) for name in names}
+        weight = {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)}
+        target, rest, free = {}, sum(sizes.values()), set(names)
+        while free:
+            share = {n: rest * weight[n] / sum(weight[m] for m in free) for n in free}
+            full = {n for n in free if share[n] > 3 * sizes[n]} or free
+            target |= {n: min(share[n], 3 * sizes[n]) for n in full}
+            rest, free = rest - sum(target[n] for n in full), free - full
+        table = spark.createDataFrame([(n, 1, size) for n, size in sizes.items()], "source string, docs long, source_size long")
+        got = {r.source: r.target for r in curriculum.source_targets(table).collect()}
+        assert all(abs(got[n] - target[n]) < 1e-6 for n in names) and abs(sum(got.values()) - sum(sizes.values())) < 1e-6, sizes
+
+
+def test_stages_keep_the_columns_of_the_input(spark):
+    import corpus_pipeline
+
+    added = {"size": 999, "target": 7, "taken": 1, "source_size": 2, "positions": 3, "identified": 4, "n_replaced": 5}
+    prose = "the quick brown fox jumps over the lazy dog and runs away from it".split()
+    draws = random.Random(2)
+    rows = [(i, " ".join(draws.choices(prose, k=60)), "en", "s", 1, *added.values()) for i in range(40)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{name} int" for name in added)
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept_docs = stage(spark, docs, "unused")
+        assert kept_docs.schema.fieldNames() == docs.schema.fieldNames()
+        assert {tuple(r)[5:] for r in kept_docs.collect()} == {tuple(added.values())}
+
+
 def test_stream_is_in_training_order_and_whole(docs):
     stream = curriculum.curriculum(docs)
     assert stream.columns == docs.columns

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
-import hashlib
+import random
 import re
 from collections import Counter
 
-from plain_words import shingle_set, words_of
+from pyspark.sql import functions as F
+
+from plain_words import words_of
 from quotaline.llm.host_rules import host_verdicts
-from quotaline.llm.sketches import edited_fingerprints
+from quotaline.llm.sketches import SCALE, containment, fingerprints, sketch
 
 
 def test_measures_equal_a_plain_count(docs, texts):
@@ -48,21 +50,31 @@ def test_symbols_and_repeated_lines_fail_and_count_for_the_host(spark):
     assert got[2000].host_failing > 0.5 > got[1002].host_failing > got[0].host_failing
 
 
-def test_fingerprints_follow_an_edit(docs, texts):
-    rows = {r.doc_id: r for r in edited_fingerprints(docs).collect()}
-    ids = sorted(rows)
-    plain = {i: text or "" for i, text, _ in texts}
-    errors = []
-    for i, after in zip(ids, ids[1:] + ids[:1], strict=True):
-        text, half = plain[i], len(plain[i]) // 2
-        edited = text[: len(text) - half] + plain[after][:half]
-        assert (rows[i].n_chars, rows[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        a, b = shingle_set(text.lower()), shingle_set(edited.lower())
-        errors.append(abs(rows[i].near_edited - (len(a & b) / len(a | b) if a | b else 1)))
-    assert sum(errors) / len(errors) < 0.12
-    assert rows[3].fingerprint == rows[110].fingerprint and rows[100].fingerprint == ""
+def test_a_short_text_is_found_in_a_long_one(spark):
+    """Containment of whole short texts is 1 or unknown, and that of half texts is off by the sampling error only."""
+    draws = random.Random(5)
+    words = lambda n: [f"w{draws.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for i in range(900):
+        short = words(10 + i % 31)
+        half = words(400)
+        rows.append((len(short) - 4, " ".join(short), " ".join(words(500) + short + words(400)), " ".join(half), " ".join(half[:202] + words(300))))
+    df = spark.createDataFrame(rows, "n int, short string, long string, whole string, half string").repartition(4)
+    held = lambda a, b: containment(sketch(F.col(a)), sketch(F.col(b)))
+    got = df.select("n", held("short", "long").alias("in_long"), held("whole", "half").alias("in_half"), held("short", "half").alias("absent")).collect()
+    assert {r.in_long for r in got} == {1.0, None}
+    unknown, chance = sum(r.in_long is None for r in got), sum((1 - 1 / SCALE) ** r.n for r in got)
+    assert abs(unknown - chance) < 4 * chance**0.5
+    assert {r.absent for r in got} <= {0.0, None}
+    errors = [r.in_half - 0.5 for r in got]
+    assert abs(sum(errors) / len(errors)) < 0.01 and (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.08
+
+
+def test_fingerprints_of_odd_texts(docs):
+    got = {r.doc_id: r.sketch for r in fingerprints(docs).collect()}
+    assert got[3] == got[110] and got[100] == got[101] == got[102] == [] and got[103] == got[104] != []
+    assert fingerprints(docs.limit(0)).count() == 0
 
 
 def test_no_rows(docs):
     assert host_verdicts(docs.limit(0)).count() == 0
-    assert edited_fingerprints(docs.limit(0)).count() == 0
