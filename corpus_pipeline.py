@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from quotaline.llm import curriculum, language, packing
 from quotaline.llm.near_duplicates import near_duplicates
 from quotaline.llm.pseudonyms import pseudonymised
-from quotaline.llm.queries import PSEUDONYM_KEY, language_model, tokenizer_path
-from quotaline.llm.storage import kept, with_place
+from quotaline.llm.queries import language_model, pseudonym_key, tokenizer_path
+from quotaline.llm.storage import with_place
+from quotaline.sources.publish import kept
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language is recognised; texts without letters or of no known language go."""
-    found = language.with_language(docs, language_model(docs))
-    return found.where(~F.col("identified.rejected")).select(*docs.columns)
+    # The document travels as one value, so that columns which a step adds meet none of its own.
+    found = language.with_language(docs.select(F.struct("*").alias("doc"), "text"), language_model(docs))
+    return found.where(~F.col("identified.rejected")).select("doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,8 +33,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with personal data replaced by pseudonyms and ``n_chars`` counted anew."""
-    done = pseudonymised(docs, PSEUDONYM_KEY)
-    return done.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    done = pseudonymised(docs.select(F.struct("*").alias("doc"), "text"), pseudonym_key())
+    fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return done.select(*[fresh.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

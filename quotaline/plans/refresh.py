@@ -72,21 +72,23 @@ def full_refresh(
     ``run_id`` names this run's versions; rerunning with the same id resumes
     after the last complete layer. ``stop_after`` ends the run after the named
     layer with :class:`RefreshStopped`, as a scheduler's stop would. A run records
-    the input files it starts from and does not resume over others, so that its
-    layers all come from the same inputs (:class:`InputsChanged`).
+    the input files it starts from and compares them again before it commits a layer,
+    so that its layers all come from the same inputs. If files have changed, it stops
+    (:class:`InputsChanged`) and readers keep the layers of the run before.
     """
     run_id = run_id or f"run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
 
     def layer(name: str, build, partition_by=()) -> DataFrame:
         done = P.published_or_none(spark, base, name, run_id)
         if done is None:
-            P.write_version(build(), base, name, run_id, partition_by)
+            P.write_version(build(), base, name, run_id, partition_by, check=unchanged)
             done = P.published_or_none(spark, base, name, run_id)
         if stop_after == name:
             raise RefreshStopped(name)
         return done
 
-    _same_inputs(spark, inputs, base, run_id)
+    unchanged = lambda: _same_inputs(spark, inputs, base, run_id)
+    unchanged()
     validated = validate_quota(inputs.sales_quota_excel_loaded)
     layer("quota_quarantine", lambda: rejected_quota(validated))
     loaded = layer("sales_quota_loaded", lambda: accepted_quota(validated))
@@ -129,7 +131,7 @@ def _same_inputs(spark: SparkSession, inputs: Inputs, base: str, run_id: str) ->
 
 
 class InputsChanged(Exception):
-    """A stopped refresh cannot resume, because its input files are no longer those it started from."""
+    """A refresh cannot go on, because its input files are no longer those it started from."""
 
 
 class RefreshStopped(Exception):

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +63,17 @@ def new_version_key() -> str:
 
 
 def write_version(
-    df: DataFrame, base: str, name: str, version: str | None = None, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    base: str,
+    name: str,
+    version: str | None = None,
+    partition_by: Sequence[str] = (),
+    check: Callable[[], None] | None = None,
 ) -> str:
     """Write ``df`` as one attempt of a version of ``name`` and commit it; returns its folder.
 
+    ``check`` runs once the data is written; if it raises, nothing is committed.
+
     Each attempt gets its own folder, so a rerun after a failure never
     overwrites or removes what an earlier attempt left behind.
     """
@@ -77,6 +84,8 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    if check:
+        check()
     spark = df.sparkSession
     record = spark.createDataFrame([(version, path, df.schema.json())], COMMIT).coalesce(1)
     record.write.mode("errorifexists").parquet(f"{base}/{name}/commits/{version}--{attempt}")

@@ -159,3 +159,18 @@ def test_restate_only_touches_chosen_months(spark, sample, scratch):
     assert {r for r in after if r[0] not in chosen} == {r for r in before if r[0] not in chosen}
     march = [r for r in after if r[0] == dt.date(2026, 3, 1) and r[4] != 0]
     assert march and all(r[4] % Decimal(1000) == 0 for r in march)
+
+
+def test_full_refresh_stops_when_files_land_meanwhile(spark, sample, scratch, monkeypatch):
+    root, build = f"{scratch}/raw", refresh.masters.customer_master
+    for name in INPUTS:
+        read_source(spark, name, sample).write.parquet(f"{root}/{name}.parquet")
+
+    def late(*layers):
+        read_source(spark, "stn_billings", sample).limit(5).write.mode("append").parquet(f"{root}/stn_billings.parquet")
+        return build(*layers)
+
+    monkeypatch.setattr(refresh.masters, "customer_master", late)
+    with pytest.raises(refresh.InputsChanged):
+        refresh.full_refresh(spark, Inputs(spark, root), f"{scratch}/r", Plan(), "run=a")
+    assert P.published_or_none(spark, f"{scratch}/r", refresh.PERFORMANCE_MART) is None
