@@ -108,8 +108,11 @@ def curriculum(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     Needs the columns ``doc_id`` and ``source``. An empty table gives an empty stream.
     """
-    # The document's own columns travel as one value, apart from those that mixing adds.
-    sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", word_count(F.col(text_column)).alias("size"))
+    # The input's columns get other names on the way, so that those which mixing adds meet none of them.
+    own = {name: f"own_{i}" for i, name in enumerate(docs.columns)}
+    added = [F.col(own["doc_id"]).alias("doc_id"), F.col(own["source"]).alias("source"), word_count(F.col(own[text_column])).alias("size")]
+    sized = docs.toDF(*own.values()).select("*", *added)
     mixed = mix(sized, source_sizes(sized.select("source", "size")))
-    stream = mixed.select("doc", "doc_id", F.explode("positions").alias("position"))
-    return stream.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id").select("doc.*")
+    stream = mixed.select(*own.values(), "doc_id", F.explode("positions").alias("position"))
+    ordered = stream.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+    return ordered.select(*own.values()).toDF(*docs.columns)
