@@ -7,12 +7,16 @@ reaches a threshold, and grouped by the links:
    ``BUCKETS`` buckets and each keeps its smallest hash as a 16-bit register
    (leading-zero count and mantissa). Documents with equal sets become one class.
 2. Bands of registers bring similar classes together. Every class of a band
-   bucket is compared with two members that the bucket picks, not with all.
-   Loosely similar ones form clusters, which hold every pair that can be linked.
+   bucket is first compared with two members that the bucket picks, which gathers
+   most near copies in clusters. Buckets that still hold several clusters compare
+   the members of different ones and merge those whose sketches may reach the
+   threshold. Clusters then hold every pair that can be linked, while texts that
+   merely share a passage stay apart.
 3. Within each cluster, sketches with collision-corrected estimates rule out
    distant pairs, and the full shingle sets decide the others. Pairs that are
-   already connected through other links are not looked at again. Clusters of
-   many classes are dealt out as pairs of blocks.
+   already connected through other links are not looked at again.
+
+Buckets and clusters of many classes are dealt out as pairs of blocks.
 """
 
 from __future__ import annotations
@@ -32,13 +36,12 @@ BUCKETS = 256
 MANTISSA_BITS = 10
 BANDS = 40
 BAND_REGISTERS = 8
-#: Registers (low byte) used to tell related classes from chance meetings in a bucket.
-DIGEST = 64
-#: Estimated similarity from which two classes belong in one cluster. Far below
-#: any sensible threshold, since clusters only gather what is then confirmed.
-RELATED = 0.4
+#: Registers whose low bytes are compared with those of a bucket's picks.
+DIGEST = 128
 #: Classes in a block, and in a task unit made of small clusters.
 BLOCK = 400
+#: The same for band buckets, of which only sketches are compared.
+BUCKET_BLOCK = 4000
 
 _EMPTY = np.uint16(0xFFFF)
 _SHIFTS = np.random.default_rng(11).permutation(np.arange(1, BUCKETS))
@@ -117,7 +120,7 @@ def _sketch(width: int):
                         pa.array(count.astype(np.int64)),
                         pa.array(sums[0].view(np.int64)),
                         pa.array(sums[1].view(np.int64)),
-                        _binary(sketch.view(np.uint8).reshape(texts.rows, -1)),
+                        _binary(_planes(sketch)),
                     ],
                     names=["id", "n_shingles", "set_a", "set_b", "registers"],
                 )
@@ -132,16 +135,22 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, ends, pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+def _matrix(column: pa.Array) -> np.ndarray:
     """The inverse of :func:`_binary` for values of equal length."""
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _planes(sketch: np.ndarray) -> np.ndarray:
+    """Each row's registers as bytes, all low bytes first: a prefix of them is a smaller sketch."""
+    return np.concatenate([sketch & 255, sketch >> 8], 1).astype(np.uint8)
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        sketch = _matrix(batch.column(1), np.uint16)
+        planes = _matrix(batch.column(1)).astype(np.uint16)
+        sketch = planes[:, :BUCKETS] | planes[:, BUCKETS:] << 8
         keys = np.zeros((BANDS, batch.num_rows), np.uint64)
         for band in range(BANDS):
             packed = np.ascontiguousarray(sketch[:, _BAND_PICKS[band]]).view(np.uint64)
@@ -150,12 +159,48 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], names=["band", "id"])
 
 
-def _related(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        agree = (_matrix(batch.column(2), np.uint8) == _matrix(batch.column(3), np.uint8)).mean(1)
-        yield batch.filter(pa.array(agree >= RELATED)).select([0, 1])
+def _alike(share: float):
+    """Pairs whose estimated similarity reaches ``share``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                agree = (_matrix(batch.column(2)) == _matrix(batch.column(3))).mean(1)
+                yield batch.filter(pa.array(agree >= share)).select([0, 1])
+
+    return run
+
+
+def _slack(share: float, errors: float, size: np.ndarray) -> np.ndarray:
+    """How far an estimate may lie below a similarity of ``share``, in standard errors of BUCKETS draws, which repeat in small sets."""
+    return errors * np.sqrt(share * (1 - share) * (1 / BUCKETS + 1 / size))
+
+
+def _bridges(share: float):
+    """Links ``(a, b)`` between clusters that meet in the band buckets of one unit and may hold a pair to be linked."""
+
+    def run(unit: pa.Table) -> pa.Table:
+        unit = unit.sort_by([("band", "ascending"), ("id", "ascending")]).combine_chunks()
+        cluster, band, side, size = (unit[c].to_numpy() for c in ("cluster", "band", "side", "n_shingles"))
+        sketch = _matrix(unit["low_bytes"].combine_chunks())
+        merged = cluster.copy()
+        links = []
+        for members in np.split(np.arange(len(band)), np.flatnonzero(band[1:] != band[:-1]) + 1):
+            for k, i in enumerate(members[:-1]):
+                others = members[k + 1 :]
+                others = others[(merged[others] != merged[i]) & ((side[i] == 0) | (side[others] != side[i]))]
+                small, large = np.minimum(size[i], size[others]), np.maximum(size[i], size[others])
+                others = others[small >= share * large]
+                if len(others):
+                    agree = (sketch[others] == sketch[i]).mean(1)
+                    near = others[agree >= share - _slack(share, 4, size[others])]
+                    if len(near):
+                        links += [(cluster[i], c) for c in np.unique(cluster[near])]
+                        merged[np.isin(merged, merged[near])] = merged[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return run
 
 
 def _confirmed(numerator: int, denominator: int, width: int):
@@ -197,9 +242,7 @@ def _links_within(members, side, sets, sketch, size, numerator, denominator) ->
         others = others[denominator * small >= numerator * large]
         if len(others):
             estimate = estimated_similarity((sketch[others] == sketch[i]).mean(1), size[i], size[others])
-            # Five standard errors: of BUCKETS draws, which repeat in small sets.
-            slack = 5 * np.sqrt(share * (1 - share) * (1 / BUCKETS + 1 / size[others]))
-            near = estimate >= share - slack
+            near = estimate >= share - _slack(share, 5, size[others])
             pairs += zip(-estimate[near], np.full(near.sum(), i), others[near], strict=True)
     root = {i: i for i in members}
 
@@ -242,8 +285,8 @@ def near_duplicates(
         sketches.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("class")), "classes"
     )
     heads = classes.select(F.col("class").alias("id"), *same)
-    heads = kept(sketches.join(heads, ["id", *same], "left_semi").select("id", "registers").dropDuplicates(["id"]), "heads")
-    clusters = _clusters(heads)
+    heads = kept(sketches.join(heads, ["id", *same], "left_semi").select("id", "n_shingles", "registers").dropDuplicates(["id"]), "heads")
+    clusters = _clusters(heads, percent / 100)
     links = _confirmed_links(texts.where("text is not null"), clusters, percent, width)
     merged = components(links).select(F.col("node").alias("class"), "component")
     labels = classes.join(merged, "class", "left").select(*same, F.coalesce("component", "class").alias("component"))
@@ -253,34 +296,58 @@ def near_duplicates(
     return out.withColumn("kept", F.coalesce(F.col("id") == F.col("component"), F.lit(True)))
 
 
-def _clusters(heads: DataFrame) -> DataFrame:
-    """``(id, cluster)`` of the classes that are loosely similar to others."""
-    bands = kept(heads.mapInArrow(_band_keys, "band long, id long"), "bands")
+def _clusters(heads: DataFrame, share: float) -> DataFrame:
+    """``(id, cluster)`` of the classes that may be linked with others; no link leaves its cluster."""
+    bands = kept(heads.select("id", "registers").mapInArrow(_band_keys, "band long, id long"), "bands")
     # The two picks differ from band to band, so no single class stands for all its neighbours.
     order = F.struct(F.xxhash64("band", "id").alias("rank"), "id")
     picks = bands.groupBy("band").agg(F.min(order)["id"].alias("low"), F.max(order)["id"].alias("high")).where("low <> high")
-    met = bands.join(picks, "band").select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
+    shared = kept(bands.join(picks, "band"), "shared-bands")
+    met = shared.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
     met = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    digest = F.col("registers").substr(1, 2 * DIGEST)
+    digest = F.col("registers").substr(1, DIGEST)
     left, right = (heads.select(F.col("id").alias(c), digest.alias(f"{c}_digest")) for c in "ab")
-    related = met.join(left, "a").join(right, "b").select("a", "b", "a_digest", "b_digest")
-    found = components(related.mapInArrow(_related, "a long, b long"))
-    return found.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    pairs = met.join(left, "a").join(right, "b").select("a", "b", "a_digest", "b_digest")
+    found = components(pairs.mapInArrow(_alike(share), "a long, b long"))
+    found = kept(found.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "gathered")
+
+    merged = components(_links_between(shared.select("band", "id"), found, heads, share))
+    merged = kept(merged.select(F.col("node").alias("cluster"), "component"), "merged")
+    grown = found.join(merged, "cluster", "left").select("id", F.coalesce("component", "cluster").alias("cluster"))
+    single = merged.select(F.col("cluster").alias("id"), F.col("component").alias("cluster"))
+    return grown.unionByName(single.join(found, "id", "left_anti"))
+
+
+def _links_between(shared: DataFrame, found: DataFrame, heads: DataFrame, share: float) -> DataFrame:
+    """Links between clusters, from the band buckets that hold members of several. A class in no cluster is its own."""
+    members = shared.join(found, "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
+    # Near copies meet in many bands. Of buckets with the same members, one is enough.
+    same = [F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("id", F.lit(salt))).alias(f"set_{salt}") for salt in (1, 2)]]
+    mixed_buckets = members.groupBy("band").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), *same)
+    mixed_buckets = mixed_buckets.where("low <> high").groupBy("n", "set_1", "set_2").agg(F.min("band").alias("band"))
+    members = kept(members.join(mixed_buckets.select("band"), "band", "left_semi"), "mixed-bands")
+    sketches = heads.select("id", "n_shingles", F.col("registers").substr(1, BUCKETS).alias("low_bytes"))
+    dealt = _dealt(members, "band", BUCKET_BLOCK).join(sketches, "id")
+    return dealt.groupBy("unit").applyInArrow(_bridges(share), "a long, b long")
+
+
+def _dealt(members: DataFrame, group: str, block: int) -> DataFrame:
+    """``members`` with the ``unit`` of work and the ``side`` in it of each row.
+
+    Small groups share units of about ``block`` rows. A larger group is cut into
+    blocks; each block is a unit (side 0), and so is each pair of blocks (sides 1 and 2).
+    """
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    units = F.greatest(F.lit(1), F.ceil(F.lit(members.count()) / block)).cast("long")
+    placed = members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    side = F.when(low == high, 0).when(F.col("own") == low, 1).otherwise(2)
+    unit = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(group), units)).otherwise(F.xxhash64(group, low, high))
+    return placed.select(*members.columns, side.alias("side"), unit.alias("unit"))
 
 
 def _confirmed_links(texts: DataFrame, clusters: DataFrame, percent: int, width: int) -> DataFrame:
     """Links ``(a, b)`` between classes of one cluster, confirmed on the full texts."""
-    clusters = kept(clusters, "clusters")
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = clusters.join(sizes, "cluster").select("id", "cluster", "members", blocks.alias("blocks"))
-    units = F.greatest(F.lit(1), F.ceil(F.lit(clusters.count()) / BLOCK)).cast("long")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    side = F.when(low == high, 0).when(F.col("own") == low, 1).otherwise(2)
-    unit = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), units)).otherwise(F.xxhash64("cluster", low, high))
-    placed = placed.select("id", "cluster", side.alias("side"), unit.alias("unit"))
-    members = placed.join(texts.dropDuplicates(["id"]), "id")
-    run = _confirmed(percent, 100, width)
-    return members.groupBy("unit").applyInArrow(run, "a long, b long")
+    members = _dealt(kept(clusters, "clusters"), "cluster", BLOCK).join(texts.dropDuplicates(["id"]), "id")
+    return members.groupBy("unit").applyInArrow(_confirmed(percent, 100, width), "a long, b long")

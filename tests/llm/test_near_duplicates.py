@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import random
 import re
 
 from plain_words import shingle_set, words_of
+from quotaline.llm import near_duplicates as near_duplicates_module
 from quotaline.llm.near_duplicates import near_duplicates
 from quotaline.operators.components import components
 
@@ -32,10 +34,39 @@ def test_groups_equal_those_of_all_pairs(docs, texts):
 
 def test_many_blocks_find_the_same_groups(docs, texts, monkeypatch):
     monkeypatch.setattr("quotaline.llm.near_duplicates.BLOCK", 7)
+    monkeypatch.setattr("quotaline.llm.near_duplicates.BUCKET_BLOCK", 25)
     got = {r.id: (r.n_shingles, r.component, r.kept) for r in near_duplicates(docs).collect()}
     assert got == _expected(texts, 80)
 
 
+def _with_common_passage(groups: int) -> list[tuple[int, str, None]]:
+    """Made-up texts of 200 words: all share 115 of them, and each has a near copy and one a little further away."""
+    draws = random.Random(8)
+    word = lambda: f"w{draws.randrange(10**6)}"
+    passage = [word() for _ in range(115)]
+    rows = []
+    for _ in range(groups):
+        own = [word() for _ in range(85)]
+        for edits in (0, 1, 4):
+            copy = own.copy()
+            for _ in range(edits):
+                copy[draws.randrange(85)] = word()
+            rows.append((len(rows), " ".join(passage + copy), None))
+    return rows
+
+
+def test_texts_with_a_common_passage_stay_in_small_clusters(spark, monkeypatch):
+    """Their sets are 40 % alike: every group must be found without comparing all texts with each other."""
+    seen = []
+    confirm = near_duplicates_module._confirmed_links
+    monkeypatch.setattr(near_duplicates_module, "_confirmed_links", lambda t, c, *rest: (seen.append(c), confirm(t, c, *rest))[1])
+    rows = _with_common_passage(150)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.id: (r.n_shingles, r.component, r.kept) for r in near_duplicates(docs, percent=85).collect()}
+    assert got == _expected(rows, 85)
+    assert seen[0].groupBy("cluster").count().agg({"count": "max"}).first()[0] <= 12
+
+
 def test_no_rows(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
