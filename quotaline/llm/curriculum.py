@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaline.llm.text import word_count
+from quotaline.sources.publish import kept
 
 #: Weight at the start and at the end of training, for the first, second and third
 #: source in name order, the fourth like the first and so on. Averages: 5, 2 and 1.
@@ -30,12 +31,13 @@ def source_targets(sizes: DataFrame, schedules: Sequence[tuple[float, float]] =
 
     The words of all sources are shared out by average weight. No source gives more
     than MOST_PASSES times its size; what is cut off there is shared by weight among
-    the others, until none is above. The result has one row per source, NULL last.
+    the others, until none is above. The result has one row per source; ``number`` is its
+    place by name, NULL last.
     """
     by_name = Window.orderBy(F.col("source").cast("binary").asc_nulls_last())
-    kind = (F.row_number().over(by_name) - 1) % len(schedules)
+    kind = (F.col("number") - 1) % len(schedules)
     pick = lambda side: F.element_at(F.array(*[F.lit(float(s[side])) for s in schedules]), (kind + 1).cast("int"))
-    ranked = sizes.withColumns({"early": pick(0), "late": pick(1)}).withColumn("weight", (F.col("early") + F.col("late")) / 2)
+    ranked = sizes.withColumn("number", F.row_number().over(by_name)).withColumns({"early": pick(0), "late": pick(1)}).withColumn("weight", (F.col("early") + F.col("late")) / 2)
     # Sources reach their limit in the order of limit / weight: with the first k at
     # their limits, the others share the rest.
     limit = F.lit(MOST_PASSES) * F.col("source_size")
@@ -48,7 +50,7 @@ def source_targets(sizes: DataFrame, schedules: Sequence[tuple[float, float]] =
     # The rate falls to no source after the first below its limit.
     rate = rate.withColumn("shared", F.min(F.when(~full, F.struct("turn", "rate"))).over(whole)["rate"])
     return rate.withColumn("target", F.when(full, limit.cast("double")).otherwise(F.col("shared") * F.col("weight"))).select(
-        "source", "docs", "source_size", "early", "late", "target"
+        "source", "number", "docs", "source_size", "early", "late", "target"
     )
 
 
@@ -70,22 +72,21 @@ def mix(docs: DataFrame, sizes: DataFrame, key: str = "doc_id") -> DataFrame:
     are added are replaced.
     """
     added = ("source_size", "target", "taken", "positions")
-    docs = docs.drop(*added, "_order", "_block", "_before", "_docs", "_early", "_late")
-    targets = source_targets(sizes).select(
-        F.col("source").alias("_source"), F.col("docs").alias("_docs"), "source_size", "target",
+    docs = docs.drop(*added, "_number", "_order", "_block", "_before", "_docs", "_early", "_late")
+    # Sources and blocks are stored first: while they are known to be small, joining them moves no document.
+    targets = kept(source_targets(sizes), "source-targets").select(
+        F.col("source").alias("_source"), F.col("number").alias("_number"), F.col("docs").alias("_docs"), "source_size", "target",
         F.col("early").alias("_early"), F.col("late").alias("_late"),
     )
     order = F.pmod(F.xxhash64(F.lit("curriculum"), key), F.lit(1 << 40))
     block = F.floor(order / F.lit(1 << 40) * F.ceil(F.col("_docs") / BLOCK))
     placed = docs.join(targets, docs["source"].eqNullSafe(targets["_source"]), "left").withColumns({"_order": order, "_block": block})
     # A running sum per source in two steps: over its blocks, then inside each block.
-    blocks = placed.groupBy("_source", "_block").agg(F.sum("size").alias("_words"))
-    earlier = Window.partitionBy("_source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        F.col("_source").alias("_s"), F.col("_block").alias("_b"), F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_before")
-    )
-    placed = placed.join(blocks, placed["_source"].eqNullSafe(blocks["_s"]) & (placed["_block"] == blocks["_b"]), "left")
-    inside = Window.partitionBy("_source", "_block").orderBy("_order", key, "size").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("_number", "_block").agg(F.sum("size").alias("_words"))
+    earlier = Window.partitionBy("_number").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = kept(blocks.select("_number", "_block", F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_before")), "blocks")
+    placed = placed.join(blocks, ["_number", "_block"], "left")
+    inside = Window.partitionBy("_number", "_block").orderBy("_order", key, "size").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.col("_before") + F.coalesce(F.sum("size").over(inside), F.lit(0)) + F.col("size") / 2
     placed = placed.withColumn("_middle", middle)
     # Pass p takes the document if its middle lies within the target.
