@@ -64,8 +64,12 @@ def customer_identity(inputs: Inputs, rules: ErpARules = ErpARules()) -> DataFra
         "node", "postal_code", "name", F.concat(F.lit("name "), F.sha2(F.concat_ws("\n", "postal_code", "name"), 256)).alias("shared")
     )
     named = named.join(linkable, "node", "left_semi")
-    links = by_tax.join(linkable, "node", "left_semi").unionByName(named.select("node", "shared")).select(F.col("node").alias("a"), F.col("shared").alias("b"))
-    links = links.unionByName(similar_pairs(named.select("shared", "postal_code", "name").distinct(), "shared", "postal_code", "name"))
+    alike = kept(similar_pairs(named.select("shared", "postal_code", "name").distinct(), "shared", "postal_code", "name"), "alike")
+    values = by_tax.join(linkable, "node", "left_semi").unionByName(named.select("node", "shared"))
+    # Most values belong to one customer only and link nothing: they are left out of the graph.
+    linking = values.groupBy("shared").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("shared")
+    linking = linking.unionByName(alike.select(F.explode(F.array("a", "b")).alias("shared")))
+    links = values.join(linking, "shared", "left_semi").select(F.col("node").alias("a"), F.col("shared").alias("b")).unionByName(alike)
 
     found = customers.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     found = kept(found.select(*CUSTOMER, "component"), "identities")

@@ -46,6 +46,20 @@ def test_similar_pairs_are_those_of_all_pairs(spark):
     assert len(found) == len(want) > 50 and {(r.a, r.b) for r in found} == want
 
 
+def test_texts_are_cut_into_pieces_only_in_crowded_blocks(spark):
+    draws = random.Random(7)
+    stems = ["".join(draws.choices("abcde", k=size)) for size in (9, 12, 20, 28, 31, 47)]
+    # Block 0 is crowded, the others hold a few texts each.
+    rows = [(i, str(max(0, i - 60) // 8), altered(draws, draws.choice(stems), draws.randint(0, 3))) for i in range(180)]
+    near_pairs = {(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and a[2] != b[2] and near(a[2], b[2])}
+    texts = spark.createDataFrame(rows, "id int, place string, name string")
+    for few, pieces in ((8, True), (0, True), (100, False)):
+        found = similar_pairs(texts, "id", "place", "name", few_texts=few)
+        assert ("explode" in found._jdf.queryExecution().toString()) == pieces
+        pairs = [tuple(r) for r in found.collect()]
+        assert len(pairs) == len(near_pairs) > 50 and set(pairs) == near_pairs
+
+
 def test_identities_are_those_of_all_pairs(spark):
     draws = random.Random(9)
     names = ["Escola Aurora Norte", "Livraria Sol", "Instituto Vale Verde de Ensino", "CONSUMER 1", None, " "]
