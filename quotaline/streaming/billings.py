@@ -5,7 +5,8 @@ micro-batch is handled in ``foreachBatch`` as an ordinary batch query, with
 adaptive execution. Its lines are summed per source, customer and month before
 the attribution join, as in the batch marts, so a customer carrying most of a
 batch becomes a handful of rows before any shuffle. The sums are then attributed
-to the batch-built master and summed per month, sub-region and rep.
+to the batch-built master and summed per month, sub-region and rep. The master is
+dealt out by customer once and stays on the executors, so a batch moves only its sums.
 
 The running totals are a published table with one row per cell, so they are
 bounded by months x reps however many lines arrive. Each batch publishes a new
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from quotaline.config import Scope
 from quotaline.functions.values import MONEY, money_sum
 from quotaline.plans import marts as M
-from quotaline.plans.allocation import attributed_cells, quota_cells
+from quotaline.plans.allocation import MASTER_KEYS, attributed_cells, quota_cells
 from quotaline.sources import publish as P
 from quotaline.sources.schemas import INPUTS, PERFORMANCE
 
@@ -50,6 +51,16 @@ def batch_actuals(lines: DataFrame, master: DataFrame, scope: Scope = Scope()) -
     return cells.groupBy("plan_month", "sub_region", "sales_rep").agg(money_sum("amount").alias("actual"))
 
 
+def held_by_customer(master: DataFrame) -> DataFrame:
+    """What attribution needs of ``master``, partitioned by customer and persisted for all batches.
+
+    With a merge hint, a batch's join neither shuffles the master again nor sends it through the driver.
+    """
+    partitions = int(master.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lookup = master.select(*MASTER_KEYS, "sales_rep", "sub_region").dropna(subset=MASTER_KEYS)
+    return lookup.repartition(partitions, *MASTER_KEYS).persist()
+
+
 def add_actuals(previous: DataFrame, batch: DataFrame) -> DataFrame:
     """Running totals: ``previous`` totals plus a batch, one row per month, sub-region and rep."""
     return previous.unionByName(batch).groupBy("plan_month", "sub_region", "sales_rep").agg(
@@ -92,22 +103,27 @@ def run_billing_stream(
     if P.published_or_none(spark, base, name) is None:
         P.write_version(mart_from_actuals(_no_actuals(spark), quota, scope), base, name)
 
+    held = held_by_customer(master)
+
     def publish_batch(lines: DataFrame, batch: int) -> None:
         totals = P.published_or_none(spark, state, ACTUALS, _after_batch(batch))
         if totals is None:
             previous = P.read_published(spark, state, ACTUALS, _after_batch(batch - 1))
-            totals = add_actuals(previous, batch_actuals(lines, master, scope))
+            totals = add_actuals(previous, batch_actuals(lines, held.hint("merge"), scope))
             totals = P.publish(totals, state, ACTUALS, version=_after_batch(batch))
         P.write_version(mart_from_actuals(totals, quota, scope), base, name)
 
-    query = (
-        billing_stream(spark, landing, max_files_per_trigger)
-        .writeStream.option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
-        .foreachBatch(publish_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    try:
+        query = (
+            billing_stream(spark, landing, max_files_per_trigger)
+            .writeStream.option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
+            .foreachBatch(publish_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        held.unpersist()
     return P.read_published(spark, base, name).select(*PERFORMANCE.fieldNames())
 
 

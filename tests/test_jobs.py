@@ -124,6 +124,34 @@ def test_billing_stream_equals_the_batch_mart(spark, sample, scratch, newest_fir
     assert run("first") == want
 
 
+def test_a_stream_batch_does_not_move_the_master(spark, scratch, monkeypatch):
+    master = spark.createDataFrame(
+        [("ERP_A", "1", "Rep 1", "North"), ("ERP_A", "1", "Rep 2", "North"), ("ERP_B", "1", "Rep 3", "South"), ("ERP_B", None, "Rep 4", "South")],
+        "record_source string, bill_to_customer_number string, sales_rep string, sub_region string",
+    )
+    line = dict(business_unit=Plan().scope.segment, transaction_date=d("2026-03-05"), amount_net_reporting=5)
+    for i, (source, number) in enumerate([("ERP_A", "1"), ("ERP_B", "1"), ("ERP_B", None), ("ERP_A", "1")]):
+        rows = [dict(line, record_source=source, bill_to_customer_number=number)]
+        table(spark, "stn_billings", rows).coalesce(1).write.parquet(f"{scratch}/landing/day-{i}")
+    joins, attributed = [], billings.batch_actuals
+    persisted = len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def watched(*args):
+        found = attributed(*args)
+        joins.append(found._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return found
+
+    monkeypatch.setattr(billings, "batch_actuals", watched)
+    quota = sales_quota(table(spark, "sales_quota_excel_loaded", []))
+    mart = billings.run_billing_stream(spark, f"{scratch}/landing", master, quota, f"{scratch}/live", f"{scratch}/ckpt", max_files_per_trigger=1)
+    assert {(r.sales_rep, int(r.actual_amount_reporting)) for r in mart.collect()} == {("Rep 1", 10), ("Rep 2", 10), ("Rep 3", 5), (None, 5)}
+    assert len(joins) == 4
+    assert all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in joins)
+    # Once the first batch has persisted the master, only the lines' sums are shuffled: to be summed, for the join and per rep.
+    assert [plan.count("Exchange hashpartitioning") for plan in joins[1:]] == [3, 3, 3]
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == persisted
+
+
 def test_full_refresh_does_not_resume_over_changed_inputs(spark, sample, scratch):
     root = f"{scratch}/raw"
     for name in INPUTS:
