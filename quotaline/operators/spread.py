full_refresh: busy customers are spread by their joined rows

Symptom: writing the allocation layer spilled to disk in one task. That task held 529 MB, several times what the others held.
Evidence: lines of a busy customer were spread by their number alone. Each line is then copied once per master row of that customer, so one task wrote 773,000 of 1.87 million rows and sorted them by month.
Fix: the refresh reads the stored master's keys for the few busy customers and counts the copies when it decides how many tasks share a customer. Queries that build the master on the fly keep the old count, because counting would build it twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1221 -> 1182 s, shuffle 1.92 -> 1.94 GB, spill 0.11 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 990 -> 856 MB; at 6 GB of input CPU 3648 -> 3585 s, shuffle 11.72 -> 11.77 GB, spill 2.20 -> 0.12 GB, read 6.70 -> 6.71 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 1377 -> 1125 MB; with hot keys, at 1 GB of input CPU 1204 -> 1137 s, shuffle 2.02 -> 2.03 GB, spill 0.06 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 991 -> 756 MB.

@@ -21,6 +21,7 @@ def spread_join(
     spread_by: str,
     hot_share: float = HOT_KEY_SHARE,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    count_matches: bool = False,
 ) -> DataFrame:
     """``rows`` left-joined to ``lookup`` on ``keys``, safe when one key carries most rows.
 
@@ -31,6 +32,11 @@ def spread_join(
     match but would otherwise hash into one partition), get a salt from a hash
     of ``spread_by``, deterministic across task retries. Only the lookup rows of
     hot keys are replicated once per salt, so the rows are those of a plain join.
+
+    A hot key with several lookup rows gives as many copies of each of its rows.
+    ``count_matches`` counts those copies when it sizes the buckets, so that none of
+    them outgrows its task. It reads the keys of ``lookup`` once more, which pays for
+    a stored table.
     """
     keys = list(keys)
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
@@ -39,6 +45,10 @@ def spread_join(
     counts = rows.select(*keys).where(has_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     threshold = F.greatest(F.lit(1.0), counts.agg(F.sum("n") * F.lit(hot_share)).scalar())
     hot = rows.sparkSession.createDataFrame(counts.where(F.col("n") >= threshold).collect(), counts.schema)
+    if count_matches:
+        matches = lookup.join(F.broadcast(hot), keys, "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches"))
+        joined = hot.join(matches, keys, "left").select(*keys, (F.col("n") * F.coalesce("_matches", F.lit(1))).alias("n"))
+        hot = rows.sparkSession.createDataFrame(joined.collect(), counts.schema)
     hot = F.broadcast(hot.select(*keys, F.ceil(F.col("n") / rows_per_bucket).cast("long").alias("_buckets")))
     buckets = F.coalesce("_buckets", F.lit(1))
     # A row without a key matches nothing, so its salt needs no counterpart in the lookup.

@@ -48,20 +48,24 @@ def attribute_lines(
     hot_share: float | None = HOT_KEY_SHARE,
     lines_per_bucket: int = ROWS_PER_BUCKET,
     spread_by: str = "billing_line_id",
+    count_matches: bool = False,
 ) -> DataFrame:
     """:func:`attribute` for line-level data, balanced when one customer carries most lines.
 
     Without a ``hot_share`` no key is looked for and the join is the plain one.
+    ``count_matches`` also balances what a customer's repeated master rows add; for a stored ``master``.
     """
     if not hot_share:
         return attribute(lines, master, extra)
     lookup = master.select(*MASTER_KEYS, "sales_rep", "sub_region", *extra)
-    return spread_join(lines, lookup, MASTER_KEYS, spread_by, hot_share, lines_per_bucket)
+    return spread_join(lines, lookup, MASTER_KEYS, spread_by, hot_share, lines_per_bucket, count_matches)
 
 
-def actual_rows(billings: DataFrame, master: DataFrame, scope: Scope = Scope()) -> DataFrame:
+def actual_rows(
+    billings: DataFrame, master: DataFrame, scope: Scope = Scope(), count_matches: bool = False
+) -> DataFrame:
     """Allocation rows of in-scope billing lines, in the allocation layout."""
-    tagged = attribute_lines(billed_scope(billings, scope), master)
+    tagged = attribute_lines(billed_scope(billings, scope), master, count_matches=count_matches)
     tagged = tagged.where(region_test(F.col("record_source"), F.col("sales_rep"), scope))
     return tagged.select(
         *typed_nulls(
@@ -113,9 +117,14 @@ def quota_allocation_rows(quota: DataFrame, scope: Scope = Scope(), cycle_only:
     )
 
 
-def rep_allocation(billings: DataFrame, master: DataFrame, quota: DataFrame, scope: Scope = Scope()) -> DataFrame:
-    """In-scope billing lines with rep and sub-region, stacked with the in-cycle quota rows."""
-    return actual_rows(billings, master, scope).unionByName(quota_allocation_rows(quota, scope))
+def rep_allocation(
+    billings: DataFrame, master: DataFrame, quota: DataFrame, scope: Scope = Scope(), count_matches: bool = False
+) -> DataFrame:
+    """In-scope billing lines with rep and sub-region, stacked with the in-cycle quota rows.
+
+    ``count_matches`` is that of :func:`attribute_lines`.
+    """
+    return actual_rows(billings, master, scope, count_matches).unionByName(quota_allocation_rows(quota, scope))
 
 
 # Pre-aggregated form -----------------------------------------------------------------------------

@@ -105,7 +105,7 @@ def full_refresh(
     master = layer("customer_master", lambda: masters.customer_master(ma, mb, mc))
     allocation = layer(
         "rep_allocation",
-        lambda: A.rep_allocation(inputs.stn_billings, master, quota, plan.scope).withColumn(
+        lambda: A.rep_allocation(inputs.stn_billings, master, quota, plan.scope, count_matches=True).withColumn(
             "plan_month", month_of("event_date")
         ),
         partition_by=("plan_month",),

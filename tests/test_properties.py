@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from builders import d, inputs
+from builders import d, inputs, table
 from compare import rows_of_spark
 from quotaline.config import Plan
 from quotaline.operators.conform import ContractError
@@ -231,16 +231,40 @@ def test_cycle_bounds_are_inclusive(spark, odd):
     assert min(dates) >= dt.date(2026, 1, 1) and max(dates) <= dt.date(2026, 12, 31)
 
 
+@pytest.mark.parametrize("count_matches", [False, True])
 @pytest.mark.parametrize("share", [None, 0.001, 0.2])
-def test_salted_attribution_equals_the_plain_join(spark, odd, share):
+def test_salted_attribution_equals_the_plain_join(spark, odd, share, count_matches):
     i = Inputs(spark, odd)
     master = masters.build_customer_master(i, Plan())
     lines = i.stn_billings.select("billing_line_id", "record_source", "bill_to_customer_number", "amount_net_reporting")
     plain = rows_of_spark(A.attribute(lines, master).select(*sorted(A.attribute(lines, master).columns)))
-    salted = A.attribute_lines(lines, master, hot_share=share, lines_per_bucket=5)
+    salted = A.attribute_lines(lines, master, hot_share=share, lines_per_bucket=5, count_matches=count_matches)
     assert rows_of_spark(salted.select(*sorted(salted.columns))) == plain
 
 
+def test_busy_customer_with_several_master_rows_is_spread_by_its_joined_rows(spark):
+    # Made-up lines: one customer with most lines and eight master rows, one without a master row, one without a number.
+    keys = ["busy"] * 100 + ["unknown"] * 20 + [None] * 5
+    lines = table(spark, "stn_billings", [dict(record_source="ERP_A", bill_to_customer_number=k) for k in keys])
+    master = spark.createDataFrame(
+        [("ERP_A", k, f"rep {i}", "S") for i in range(8) for k in ("busy", None)],
+        "record_source string, bill_to_customer_number string, sales_rep string, sub_region string",
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = A.attribute_lines(lines, master, lines_per_bucket=100, count_matches=True)
+        parts = joined.groupBy("bill_to_customer_number", F.spark_partition_id().alias("part")).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    found = {k: [r["count"] for r in parts if r.bill_to_customer_number == k] for k in ("busy", "unknown", None)}
+    assert {k: sum(v) for k, v in found.items()} == {"busy": 800, "unknown": 20, None: 5}
+    assert len(found["busy"]) > 1
+
+
 def test_attainment_trend_pairs_only_the_previous_calendar_month(spark):
     # Made-up mart rows: a gap in February, a NULL rep as its own group, a zero quota.
     perf = spark.createDataFrame(
