@@ -27,7 +27,7 @@ def credit_settlements(billings: DataFrame) -> DataFrame:
     date and line id from the oldest sales, in the same order, dated on or before the
     credit. A rest that no sale covers has a row with a NULL sale; later sales do not
     cover it. Lines without source, customer or date match nothing. Amounts of one
-    customer add up to less than 10^19.
+    customer, and of all such lines, add up to less than 10^19.
     """
     columns = [*CUSTOMER, "transaction_date", F.col("amount_net_reporting").cast(AMOUNT).alias("amount")]
     lines = billings.where("amount_net_reporting <> 0").groupBy("billing_line_id").agg(F.min(F.struct(*columns)).alias("line"))
@@ -37,16 +37,19 @@ def credit_settlements(billings: DataFrame) -> DataFrame:
     money = lambda value: value.cast(AMOUNT)
     is_credit = F.col("amount") < 0
 
+    # Credits that match nothing are settled along with the others, as those of a customer without sales.
+    customer = ["placed", *CUSTOMER]
+    named = {"placed": placed, "is_credit": is_credit} | {c: F.when(placed, F.col(c)).otherwise("") for c in CUSTOMER}
     # Sales of a day come before its credits.
     order = ["transaction_date", "is_credit", "billing_line_id"]
-    events = lines.where(placed).select(
-        *CUSTOMER, *[is_credit.alias(c) if c == "is_credit" else c for c in order],
+    events = lines.where(placed | is_credit).select(
+        *[named[c].alias(c) if c in named else c for c in (*customer, *order)],
         F.when(is_credit, zero).otherwise(F.col("amount")).alias("sale"),
         F.when(is_credit, money(-F.col("amount"))).otherwise(zero).alias("credit"),
     )
-    sums = with_earlier(in_blocks(events, CUSTOMER, order, "events"), CUSTOMER, order, sums={"sold": "sale", "credited": "credit"})
+    sums = with_earlier(in_blocks(events, customer, order, "events"), customer, order, sums={"sold": "sale", "credited": "credit"})
     left = F.when(F.col("is_credit"), money(F.col("sold") - F.col("credited") - F.col("credit")))
-    lows = with_earlier(sums.withColumn("left", left), CUSTOMER, order, lows={"lowest": "left"})
+    lows = with_earlier(sums.withColumn("left", left), customer, order, lows={"lowest": "left"})
     used = lambda credits, *lowest: money(credits + F.least(zero, *lowest))
     start = F.when(F.col("is_credit"), used(F.col("credited"), F.col("lowest"))).otherwise(F.col("sold"))
     end = F.when(F.col("is_credit"), used(F.col("credited") + F.col("credit"), F.col("lowest"), F.col("left")))
@@ -68,8 +71,6 @@ def credit_settlements(billings: DataFrame) -> DataFrame:
     ).where("credit_line_id is not null and sale_line_id is not null and settled_amount > 0")
 
     open_rest = spans.where("is_credit").select("billing_line_id", (F.col("credit") - (F.col("end") - F.col("start"))).cast(MONEY).alias("rest"))
-    unplaced = lines.where(is_credit & ~placed).select("billing_line_id", (-F.col("amount")).cast(MONEY).alias("rest"))
-    rests = open_rest.where("rest > 0").unionByName(unplaced)
     return settled.unionByName(
-        rests.select(F.col("billing_line_id").alias("credit_line_id"), F.lit(None).cast("long").alias("sale_line_id"), F.col("rest").alias("settled_amount"))
+        open_rest.where("rest > 0").select(F.col("billing_line_id").alias("credit_line_id"), F.lit(None).cast("long").alias("sale_line_id"), F.col("rest").alias("settled_amount"))
     )

@@ -66,6 +66,20 @@ def test_settlement_equals_taking_credits_in_turn(spark):
     assert {tuple(r) for r in got} == {(a, b, Decimal(c)) for a, b, c in want}
 
 
+def test_lines_are_read_once_and_credits_without_a_customer_take_nothing(spark, scratch):
+    # Made-up lines: a customer whose source and number are empty texts, and credits without source, customer or date.
+    day = dt.date(2026, 1, 5)
+    places = [("", "", day), ("", None, day), (None, "", day), ("", "", None), ("", "", day)]
+    lines = [
+        {"billing_line_id": i, "record_source": a, "bill_to_customer_number": b, "transaction_date": c, "amount_net_reporting": 10 if i == 1 else -3}
+        for i, (a, b, c) in enumerate(places, 1)
+    ]
+    table(spark, "stn_billings", lines).write.parquet(f"{scratch}/lines")
+    got = credit_settlements(spark.read.parquet(f"{scratch}/lines"))
+    assert {tuple(r) for r in got.collect()} == {(2, None, 3), (3, None, 3), (4, None, 3), (5, 1, 3)}
+    assert not [f for f in got.inputFiles() if f"{scratch}/lines" in f]
+
+
 def test_earlier_rows_across_blocks(spark):
     draws = random.Random(1)
     rows = [("hot" if i % 10 else f"k{i}", i, draws.randint(-5, 5), draws.choice([None, i])) for i in range(500)]
