@@ -98,7 +98,7 @@ def _commits(spark: SparkSession, base: str, name: str, version: str = "*") -> D
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], COMMIT)
+        return spark.createDataFrame([], COMMIT).limit(0)  # known to be empty, so looking for the newest runs no job
 
 
 def _newest(commits: DataFrame) -> Row | None:

@@ -39,6 +39,17 @@ def test_publish_makes_only_committed_versions_visible(spark, scratch):
     assert P.versions(spark, base, "t").count() == 2
 
 
+def test_a_missing_version_is_told_without_a_job(spark, scratch):
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "missing version")
+    try:
+        assert P.published_or_none(spark, f"{scratch}/layers", "t") is None
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert P.versions(spark, f"{scratch}/layers", "t").isEmpty()
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 def test_layer_publish_equals_the_mart_and_replaces_old_content(spark, sample):
     mart = rows_of_spark(models.rep_performance(spark, sample))
     assert rows_of_spark(jobs.layer_publish(spark, sample)) == mart
